@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from revlens.operators import classifiers, clustering, evaluation, features, sampling, sentiment
 from revlens.operators.recommender import MAX_ITER, RANK, REG_PARAM, RatingModel, fit_als
 from revlens.plans.inputs import clean_rows, table
-from revlens.plans.sentiment import _hits_sql
+from revlens.plans.sentiment import hits_sql
 from revlens.plans.sql import over_clean
 from revlens.session import new_run_dir
 from revlens.sources.tables import ROW_IDENTITY, drop_row_identity, write_table
@@ -50,10 +50,12 @@ def run_records(spark: SparkSession, run: str, params: dict, metrics: dict) -> D
 # ---------------------------------------------------------------- rating model
 
 class RatingSetup:
-    """Clean rows as indexed triples, split 80/20, with the index tables."""
+    """Clean rows as indexed triples, split 80/20, with the index tables.
 
-    def __init__(self, spark: SparkSession, tables_dir: str, seed: int = RATING_SPLIT_SEED):
-        clean = clean_rows(spark, tables_dir, row_identity=True)
+    ``clean`` must carry row-identity columns (read with ``row_identity``).
+    """
+
+    def __init__(self, clean: DataFrame, seed: int = RATING_SPLIT_SEED):
         self.user_index = features.id_index(clean, "user_id").checkpoint()
         self.product_index = features.id_index(clean, "parent_asin").checkpoint()
         triples = features.rating_triples(clean, self.user_index, self.product_index,
@@ -67,6 +69,10 @@ class RatingSetup:
         return RatingModel(model, self.user_index, self.product_index)
 
 
+def _rating_setup(spark: SparkSession, tables_dir: str) -> RatingSetup:
+    return RatingSetup(clean_rows(spark, tables_dir, row_identity=True))
+
+
 def rating_model_metrics(setup: RatingSetup, model: RatingModel) -> DataFrame:
     """One row: train_rows, test_rows, scored_rows, rmse, baseline_rmse."""
     mean_rating = setup.train.select(F.avg(F.col("rating").cast("double"))).scalar()
@@ -89,7 +95,7 @@ def train_rating_model(spark: SparkSession, tables_dir: str,
                        out_dir: str | None = None) -> DataFrame:
     """Fit the rating model, save it with its index tables, record the run, return metrics."""
     run = out_dir or new_run_dir(spark, "rating-model")
-    setup = RatingSetup(spark, tables_dir)
+    setup = _rating_setup(spark, tables_dir)
     model = setup.fit()
     model.save(os.path.join(run, "rating_model"))
     metrics = _materialize(rating_model_metrics(setup, model), run, "metrics")
@@ -100,13 +106,13 @@ def train_rating_model(spark: SparkSession, tables_dir: str,
 
 
 def predict_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    setup = RatingSetup(spark, tables_dir)
+    setup = _rating_setup(spark, tables_dir)
     model = setup.fit()
     return model.als.transform(setup.test).select("user_id", "parent_asin", "rating", "prediction")
 
 
 def recommend_products(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    return RatingSetup(spark, tables_dir).fit().recommend(None, k)
+    return _rating_setup(spark, tables_dir).fit().recommend(None, k)
 
 
 def recommend_for_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,7 +123,7 @@ def recommend_for_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
         .filter(F.col("user_id").isNotNull()) \
         .withColumn("k", F.least(F.greatest(F.coalesce(F.col("top_k"), F.lit(10)), F.lit(5)),
                                  F.lit(20)))
-    recs = RatingSetup(spark, tables_dir).fit().recommend(requests, 20)
+    recs = _rating_setup(spark, tables_dir).fit().recommend(requests, 20)
     return (requests.select("request_id", "user_id", "k").join(recs, "user_id")
             .filter(F.col("rank") <= F.col("k"))
             .select("request_id", "user_id", "rank", "parent_asin", "score"))
@@ -133,7 +139,7 @@ def score_with_saved_models(spark: SparkSession, tables_dir: str,
     run = out_dir or new_run_dir(spark, "saved-models")
     clean = clean_rows(spark, tables_dir)
     features.ReviewFeaturizer.fit(clean).save(os.path.join(run, "feature_model"))
-    RatingSetup(spark, tables_dir).fit().save(os.path.join(run, "rating_model"))
+    _rating_setup(spark, tables_dir).fit().save(os.path.join(run, "rating_model"))
 
     later = spark.newSession()
     featurizer = features.ReviewFeaturizer.load(later, os.path.join(run, "feature_model"))
@@ -145,15 +151,22 @@ def score_with_saved_models(spark: SparkSession, tables_dir: str,
 
 # ---------------------------------------------------------------- text models
 
-def classifier_rows(spark: SparkSession, tables_dir: str, featurizer=None):
-    """The 12% sample of clean rows as labelled feature rows, and the featurizer used."""
-    clean = clean_rows(spark, tables_dir, row_identity=True)
+def classifier_rows(clean: DataFrame, featurizer=None):
+    """The 12% sample of clean rows as labelled feature rows, and the featurizer used.
+
+    ``clean`` must carry row-identity columns; the featurizer, when not
+    given, is fitted on all clean rows.
+    """
     featurizer = featurizer or features.ReviewFeaturizer.fit(drop_row_identity(clean))
     sample = sampling.sample_fraction(clean, SAMPLE_FRACTION, SAMPLE_SEED)
     rows = featurizer.transform(sample, keep=["review_id", *ROW_IDENTITY])
     return features.label_positive(rows), featurizer
 
 
+def _sampled_rows(spark: SparkSession, tables_dir: str):
+    return classifier_rows(clean_rows(spark, tables_dir, row_identity=True))
+
+
 def _split(rows: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     train, test = sampling.train_test_split(rows, 0.8, seed)
     return (train.persist(StorageLevel.MEMORY_AND_DISK),
@@ -161,7 +174,7 @@ def _split(rows: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
 
 
 def _train_one(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    rows, _ = classifier_rows(spark, tables_dir)
+    rows, _ = _sampled_rows(spark, tables_dir)
     train, test = _split(rows, CLASSIFIER_SPLIT_SEED)
     model = classifiers.ESTIMATORS[name]().fit(train)
     run = new_run_dir(spark, name)
@@ -183,10 +196,22 @@ def train_naive_bayes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _train_one(spark, tables_dir, "naive_bayes")
 
 
+def _has_rows(df: DataFrame) -> bool:
+    return len(df.take(1)) > 0
+
+
 def _classifier_runs(spark, rows, run_dir):
-    """Fit all three classifiers on one split; return (metrics rows, run records)."""
+    """Fit all three classifiers on one split; return (metrics rows, run records).
+
+    With no training or no test rows nothing is fitted and nothing is recorded.
+    """
     train, test = _split(rows, CLASSIFIER_SPLIT_SEED)
     metric_parts, records = [], []
+    if not (_has_rows(train) and _has_rows(test)):
+        log.warning("classifiers skipped: the sample has no training or no test rows")
+        train.unpersist()
+        test.unpersist()
+        return metric_parts, records
     for name, build in classifiers.ESTIMATORS.items():
         model = build().fit(train)
         preds = _materialize(classifiers.predictions_of(model, test), run_dir, f"pred_{name}")
@@ -202,12 +227,13 @@ def _classifier_runs(spark, rows, run_dir):
 def train_review_classifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out accuracy and class-weighted F1 of the three text classifiers."""
     run = new_run_dir(spark, "classifiers")
-    rows, _ = classifier_rows(spark, tables_dir)
+    rows, _ = _sampled_rows(spark, tables_dir)
     metric_parts, records = _classifier_runs(spark, rows, run)
-    runs = records[0]
-    for r in records[1:]:
-        runs = runs.unionByName(r)
-    write_table(runs, os.path.join(run, "runs"))
+    if records:
+        runs = records[0]
+        for r in records[1:]:
+            runs = runs.unionByName(r)
+        write_table(runs, os.path.join(run, "runs"))
     metrics = spark.createDataFrame(metric_parts, "model string, test_rows bigint, "
                                                   "accuracy double, f1 double")
     return _materialize(metrics, run, "metrics")
@@ -227,7 +253,7 @@ def _cluster(rows: DataFrame, run_dir: str):
 def cluster_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five k-means clusters of the sampled feature vectors; held-out rows assigned."""
     run = new_run_dir(spark, "clusters")
-    rows, _ = classifier_rows(spark, tables_dir)
+    rows, _ = _sampled_rows(spark, tables_dir)
     assigned, score = _cluster(rows, run)
     write_table(run_records(spark, "kmeans", clustering.KMEANS_PARAMS, {"silhouette": score}),
                 os.path.join(run, "runs"))
@@ -237,20 +263,37 @@ def cluster_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train and score all five models in one run; write and return the run table."""
-    run = new_run_dir(spark, "compare")
-    setup = RatingSetup(spark, tables_dir)
-    rating_model = setup.fit()
-    rating_model.save(os.path.join(run, "rating_model"))
-    rmse = rating_model_metrics(setup, rating_model).first()["rmse"]
-    records = [run_records(spark, "als", ALS_PARAMS, {"rmse": rmse})]
-
-    rows, _ = classifier_rows(spark, tables_dir)
+    clean = clean_rows(spark, tables_dir, row_identity=True)
+    return compare_model_runs(spark, clean, new_run_dir(spark, "compare"))
+
+
+def compare_model_runs(spark: SparkSession, clean: DataFrame, run: str,
+                       featurizer=None) -> DataFrame:
+    """All five models on one clean table (with row identity); the run table, written under ``run``.
+
+    The classifiers share one split; the rating model is saved under ``run``.
+    """
+    setup = RatingSetup(clean)
+    records = []
+    if _has_rows(setup.train):
+        rating_model = setup.fit()
+        rating_model.save(os.path.join(run, "rating_model"))
+        rmse = rating_model_metrics(setup, rating_model).first()["rmse"]
+        records.append(run_records(spark, "als", ALS_PARAMS, {"rmse": rmse}))
+    else:
+        log.warning("rating model skipped: no training rows")
+
+    rows, _ = classifier_rows(clean, featurizer)
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     _, classifier_records = _classifier_runs(spark, rows, run)
     records += classifier_records
-    _, score = _cluster(rows, run)
-    records.append(run_records(spark, "kmeans", clustering.KMEANS_PARAMS, {"silhouette": score}))
+    if classifier_records:
+        _, score = _cluster(rows, run)
+        records.append(run_records(spark, "kmeans", clustering.KMEANS_PARAMS,
+                                   {"silhouette": score}))
     rows.unpersist()
+    if not records:
+        return spark.createDataFrame([], "run string, kind string, name string, value double")
 
     runs = records[0]
     for r in records[1:]:
@@ -308,7 +351,7 @@ FROM (
     LEFT JOIN (SELECT pred AS c, count(*) AS predicted FROM labelled GROUP BY pred) p ON a.c = p.c
   ) a
 )
-""", _hits_sql("clean", "rating") + """,
+""", hits_sql("clean", "rating") + """,
 labelled AS (
   SELECT CASE WHEN key >= 4 THEN 1.0 ELSE 0.0 END AS label,
          CASE WHEN pos_hits > neg_hits THEN 1.0 ELSE 0.0 END AS pred

@@ -64,7 +64,11 @@ def _quoted(words) -> str:
     return ", ".join(f"'{w}'" for w in words)
 
 
-def _hits_sql(source: str, key: str) -> str:
+def hits_sql(source: str, key: str) -> str:
+    """Common table expressions ending in ``hits(rid, key, pos_hits, neg_hits)``.
+
+    One row per row of ``source``; ``key`` is any expression over it.
+    """
     pos_re = "^(" + "|".join(POSITIVE_WORDS) + ")"
     neg_re = "^(" + "|".join(NEGATIVE_WORDS) + ")"
     cues = _quoted(NEGATION_CUES)
@@ -104,26 +108,26 @@ _LEAN = """CASE WHEN pos_hits - neg_hits >= 3 THEN 0.99 WHEN pos_hits - neg_hits
      WHEN pos_hits - neg_hits = -1 THEN 0.38 WHEN pos_hits - neg_hits = -2 THEN 0.24
      ELSE 0.10 END::DOUBLE"""
 
-REVIEW_HITS_SQL = f"WITH {_hits_sql('reviews', 'review_id').strip()}\n" \
+REVIEW_HITS_SQL = f"WITH {hits_sql('reviews', 'review_id').strip()}\n" \
     "SELECT key AS review_id, pos_hits, neg_hits FROM hits"
 
-REVIEW_SENTIMENT_SQL = f"WITH {_hits_sql('reviews', 'review_id').strip()}\n" \
+REVIEW_SENTIMENT_SQL = f"WITH {hits_sql('reviews', 'review_id').strip()}\n" \
     f"SELECT key AS review_id, {_LABEL} AS sentiment, {_CONFIDENCE} AS confidence FROM hits"
 
-REQUEST_SENTIMENT_SQL = f"WITH {_hits_sql('sentiment_requests', 'request_id').strip()}\n" \
+REQUEST_SENTIMENT_SQL = f"WITH {hits_sql('sentiment_requests', 'request_id').strip()}\n" \
     f"SELECT key AS request_id, {_LABEL} AS sentiment, {_CONFIDENCE} AS confidence FROM hits"
 
 LEAN_AND_PRIOR_SQL = over_clean(f"""
 SELECT key AS review_id, {_LEAN} AS positive_lean,
        (SELECT (count(*) FILTER (WHERE rating >= 4))::DOUBLE / count(*) FROM clean) AS prior
 FROM hits
-""", _hits_sql("clean", "review_id"))
+""", hits_sql("clean", "review_id"))
 
 CLEAN_SENTIMENT_COUNTS_SQL = over_clean(f"""
 SELECT {_LABEL} AS sentiment, count(*) AS reviews FROM hits GROUP BY 1
-""", _hits_sql("clean", "review_id"))
+""", hits_sql("clean", "review_id"))
 
 STAR_SENTIMENT_COUNTS_SQL = over_clean(f"""
 SELECT CAST(trunc(key) AS INTEGER) AS star, {_LABEL} AS sentiment, count(*) AS reviews
 FROM hits GROUP BY 1, 2
-""", _hits_sql("clean", "rating"))
+""", hits_sql("clean", "rating"))
