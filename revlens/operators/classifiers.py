@@ -46,5 +46,6 @@ PARAMS = {
 def predictions_of(model, test: DataFrame, key: str = "review_id") -> DataFrame:
     """(key, label, prediction, probability of label 1) for held-out rows."""
     scored = model.transform(test)
-    return scored.select(key, "label", "prediction",
-                         vector_to_array(F.col("probability"))[1].alias("probability"))
+    # A model trained on one class only (label 0) has a one-entry probability vector.
+    p_positive = F.coalesce(F.get(vector_to_array(F.col("probability")), 1), F.lit(0.0))
+    return scored.select(key, "label", "prediction", p_positive.alias("probability"))

@@ -41,7 +41,12 @@ def classification_metrics(predictions: DataFrame, label: str = "label",
 
 
 def silhouette(assigned: DataFrame, features: str = "features", cluster: str = "cluster") -> float:
-    """Mean squared-Euclidean silhouette; a point alone in its cluster scores 0."""
+    """Mean squared-Euclidean silhouette; a point alone in its cluster scores 0.
+
+    Undefined (NaN) when fewer than two clusters are present.
+    """
+    if len(assigned.select(cluster).distinct().take(2)) < 2:
+        return float("nan")
     evaluator = ClusteringEvaluator(featuresCol=features, predictionCol=cluster,
                                     metricName="silhouette", distanceMeasure="squaredEuclidean")
     return evaluator.evaluate(assigned)

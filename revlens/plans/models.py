@@ -52,15 +52,17 @@ def run_records(spark: SparkSession, run: str, params: dict, metrics: dict) -> D
 class RatingSetup:
     """Clean rows as indexed triples, split 80/20, with the index tables.
 
-    ``clean`` must carry row-identity columns (read with ``row_identity``).
+    ``clean`` must carry the ``identity`` columns that seed the split (by
+    default the scan identity, read with ``row_identity``).
     """
 
-    def __init__(self, clean: DataFrame, seed: int = RATING_SPLIT_SEED):
+    def __init__(self, clean: DataFrame, seed: int = RATING_SPLIT_SEED, identity=ROW_IDENTITY):
         self.user_index = features.id_index(clean, "user_id").checkpoint()
         self.product_index = features.id_index(clean, "parent_asin").checkpoint()
-        triples = features.rating_triples(clean, self.user_index, self.product_index,
-                                          keep=["user_id", "parent_asin", *ROW_IDENTITY])
-        split = sampling.with_split(triples, (0.8, 0.2), seed)
+        keep = ["user_id", "parent_asin", *[c for c in identity if c not in ("user_id",
+                                                                              "parent_asin")]]
+        triples = features.rating_triples(clean, self.user_index, self.product_index, keep=keep)
+        split = sampling.with_split(triples, (0.8, 0.2), seed, identity=identity)
         self.train = split.filter(F.col("split") == "train").drop("split")
         self.test = split.filter(F.col("split") == "test").drop("split")
 
@@ -151,16 +153,17 @@ def score_with_saved_models(spark: SparkSession, tables_dir: str,
 
 # ---------------------------------------------------------------- text models
 
-def classifier_rows(clean: DataFrame, featurizer=None):
+def classifier_rows(clean: DataFrame, featurizer=None, identity=ROW_IDENTITY):
     """The 12% sample of clean rows as labelled feature rows, and the featurizer used.
 
-    ``clean`` must carry row-identity columns; the featurizer, when not
-    given, is fitted on all clean rows.
+    ``clean`` must carry the ``identity`` columns that seed sampling and
+    splitting; the featurizer, when not given, is fitted on all clean rows.
     """
     featurizer = featurizer or features.ReviewFeaturizer.fit(drop_row_identity(clean))
-    sample = sampling.sample_fraction(clean, SAMPLE_FRACTION, SAMPLE_SEED)
-    rows = featurizer.transform(sample, keep=["review_id", *ROW_IDENTITY])
-    return features.label_positive(rows), featurizer
+    sample = sampling.sample_fraction(clean, SAMPLE_FRACTION, SAMPLE_SEED, identity)
+    keep = ["review_id", *[c for c in identity if c != "review_id"]]
+    rows = featurizer.transform(sample, keep=keep)
+    return features.label_positive(rows).withColumn("_identity", F.struct(*identity)), featurizer
 
 
 def _sampled_rows(spark: SparkSession, tables_dir: str):
@@ -168,7 +171,7 @@ def _sampled_rows(spark: SparkSession, tables_dir: str):
 
 
 def _split(rows: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
-    train, test = sampling.train_test_split(rows, 0.8, seed)
+    train, test = sampling.train_test_split(rows, 0.8, seed, identity=["_identity"])
     return (train.persist(StorageLevel.MEMORY_AND_DISK),
             test.persist(StorageLevel.MEMORY_AND_DISK))
 
@@ -268,12 +271,12 @@ def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def compare_model_runs(spark: SparkSession, clean: DataFrame, run: str,
-                       featurizer=None) -> DataFrame:
+                       featurizer=None, identity=ROW_IDENTITY) -> DataFrame:
     """All five models on one clean table (with row identity); the run table, written under ``run``.
 
     The classifiers share one split; the rating model is saved under ``run``.
     """
-    setup = RatingSetup(clean)
+    setup = RatingSetup(clean, identity=identity)
     records = []
     if _has_rows(setup.train):
         rating_model = setup.fit()
@@ -283,7 +286,7 @@ def compare_model_runs(spark: SparkSession, clean: DataFrame, run: str,
     else:
         log.warning("rating model skipped: no training rows")
 
-    rows, _ = classifier_rows(clean, featurizer)
+    rows, _ = classifier_rows(clean, featurizer, identity)
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     _, classifier_records = _classifier_runs(spark, rows, run)
     records += classifier_records

@@ -37,16 +37,16 @@ def run_offline_chain(spark: SparkSession, landing_dir: str, work_dir: str) -> D
     stages.append(("profile", paths["profile"], spark.read.parquet(paths["profile"]).count()))
 
     write_table(cleaning.clean_reviews(raw), paths["clean"])
-    clean = read_reviews(spark, paths["clean"], row_identity=True)
+    clean = read_reviews(spark, paths["clean"])
     stages.append(("clean", paths["clean"], clean.count()))
 
-    plain = clean.drop("row_file", "row_index")
-    featurizer = features.ReviewFeaturizer.fit(plain)
+    featurizer = features.ReviewFeaturizer.fit(clean)
     featurizer.save(paths["feature_model"])
-    write_table(featurizer.transform(plain), paths["features"])
+    write_table(featurizer.transform(clean), paths["features"])
     stages.append(("features", paths["features"], spark.read.parquet(paths["features"]).count()))
 
-    runs = compare_model_runs(spark, clean, paths["models"], featurizer)
+    # The ingest numbers every loaded line, so review_id seeds samples and splits.
+    runs = compare_model_runs(spark, clean, paths["models"], featurizer, identity=("review_id",))
     stages.append(("models", paths["models"], runs.count()))
     for stage in stages:
         log.info("stage %s wrote %s (%d rows)", *stage)
