@@ -47,30 +47,39 @@ def lexicon_tokens(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(TOKEN_PATTERN), 0)
 
 
-def polarity_hits(text: Column) -> Column:
-    """Struct ``(pos, neg)`` of keyword hits with negation; null text gives zeros."""
-    start = F.struct(F.lit(0).alias("pos"), F.lit(0).alias("neg"), F.lit(0).alias("window"))
+# The fold state is one long: positive hits times 2^32, plus negative hits
+# times 16, plus the open window (0..3).  Packing keeps the per-token step
+# to integer arithmetic instead of building a struct for every token.
+_POS_UNIT = 1 << 32
+_NEG_UNIT = 16
+_NEG_MASK = (1 << 28) - 1
 
+
+def polarity_packed(text: Column) -> Column:
+    """Positive and negative hits with negation, packed in one long; null text gives 0.
+
+    Decode with ``packed_positive`` and ``packed_negative`` in a later
+    projection, so the fold itself runs once per row.
+    """
     def step(acc: Column, tok: Column) -> Column:
+        window = F.pmod(acc, F.lit(_NEG_UNIT))
         pos_hit = F.when(tok.rlike(_POSITIVE_RE), 1).otherwise(0)
         neg_hit = F.when(tok.rlike(_NEGATIVE_RE), 1).otherwise(0)
-        negated = acc["window"] > 0
-        return (
-            F.when(tok.isin(*SENTENCE_MARKS),
-                   F.struct(acc["pos"].alias("pos"), acc["neg"].alias("neg"),
-                            F.lit(0).alias("window")))
-            .when(tok.isin(*NEGATION_CUES),
-                  F.struct(acc["pos"].alias("pos"), acc["neg"].alias("neg"),
-                           F.lit(NEGATION_WIDTH).alias("window")))
-            .otherwise(F.struct(
-                (acc["pos"] + F.when(negated, neg_hit).otherwise(pos_hit)).alias("pos"),
-                (acc["neg"] + F.when(negated, pos_hit).otherwise(neg_hit)).alias("neg"),
-                F.greatest(acc["window"] - 1, F.lit(0)).alias("window")))
-        )
-
-    folded = F.aggregate(lexicon_tokens(text), start, step)
-    return F.struct(F.coalesce(folded["pos"], F.lit(0)).alias("pos"),
-                    F.coalesce(folded["neg"], F.lit(0)).alias("neg"))
+        plain = pos_hit * _POS_UNIT + neg_hit * _NEG_UNIT
+        flipped = neg_hit * _POS_UNIT + pos_hit * _NEG_UNIT - 1
+        return (F.when(tok.isin(*SENTENCE_MARKS), acc - window)
+                .when(tok.isin(*NEGATION_CUES), acc - window + NEGATION_WIDTH)
+                .otherwise(acc + F.when(window > 0, flipped).otherwise(plain)))
+
+    return F.aggregate(lexicon_tokens(F.coalesce(text, F.lit(""))), F.lit(0).cast("long"), step)
+
+
+def packed_positive(packed: Column) -> Column:
+    return F.shiftright(packed, 32).cast("int")
+
+
+def packed_negative(packed: Column) -> Column:
+    return F.shiftright(packed, 4).bitwiseAND(F.lit(_NEG_MASK)).cast("int")
 
 
 def sentiment_label(pos: Column, neg: Column) -> Column:

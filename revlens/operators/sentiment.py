@@ -16,9 +16,9 @@ from revlens.operators.reports import row_total
 
 def polarity_hits(df: DataFrame, text: str = "text") -> DataFrame:
     """Add ``pos_hits`` and ``neg_hits`` for the text column."""
-    return (df.withColumn("_hits", lexicon.polarity_hits(F.col(text)))
-            .withColumn("pos_hits", F.col("_hits.pos").cast("int"))
-            .withColumn("neg_hits", F.col("_hits.neg").cast("int"))
+    return (df.withColumn("_hits", lexicon.polarity_packed(F.col(text)))
+            .withColumn("pos_hits", lexicon.packed_positive(F.col("_hits")))
+            .withColumn("neg_hits", lexicon.packed_negative(F.col("_hits")))
             .drop("_hits"))
 
 

@@ -9,18 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from revlens.plans.inputs import table
 from revlens.session import new_run_dir
 from revlens.sources import feed
-from revlens.sources.tables import write_table
+from revlens.sources.tables import spread, write_table
 
 
 def read_review_json(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feed.read_review_json(table(spark, tables_dir, "review_feed"))
+    return feed.read_review_json(spread(table(spark, tables_dir, "review_feed")))
 
 
 def quarantine_feed_lines(spark: SparkSession, tables_dir: str,
                           out_dir: str | None = None) -> DataFrame:
     """Write the lines that do not load, with reasons, as a table of their own; return it."""
     path = out_dir or os.path.join(new_run_dir(spark, "quarantine"), "quarantine")
-    write_table(feed.quarantine_lines(table(spark, tables_dir, "review_feed")), path)
+    write_table(feed.quarantine_lines(spread(table(spark, tables_dir, "review_feed"))), path)
     return spark.read.parquet(path)
 
 

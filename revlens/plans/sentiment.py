@@ -10,23 +10,23 @@ from revlens.functions.lexicon import NEGATION_CUES, NEGATIVE_WORDS, POSITIVE_WO
 from revlens.operators import sampling, sentiment
 from revlens.plans.inputs import clean_rows, raw_reviews, table
 from revlens.plans.sql import over_clean
-from revlens.sources.tables import drop_row_identity
+from revlens.sources.tables import drop_row_identity, spread
 
 SAMPLE_SIZE = 1000
 
 
 def polarity_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    reviews = raw_reviews(spark, tables_dir).select("review_id", "text")
+    reviews = spread(raw_reviews(spark, tables_dir).select("review_id", "text"))
     return sentiment.polarity_hits(reviews).select("review_id", "pos_hits", "neg_hits")
 
 
 def score_review_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    reviews = raw_reviews(spark, tables_dir).select("review_id", "text")
+    reviews = spread(raw_reviews(spark, tables_dir).select("review_id", "text"))
     return sentiment.score_sentiment(reviews).select("review_id", "sentiment", "confidence")
 
 
 def predict_sentiment_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    posted = table(spark, tables_dir, "sentiment_requests").select("request_id", "text")
+    posted = spread(table(spark, tables_dir, "sentiment_requests").select("request_id", "text"))
     return sentiment.score_sentiment(posted).select("request_id", "sentiment", "confidence")
 
 

@@ -61,34 +61,50 @@ def category_of(path: Column) -> Column:
     return F.regexp_extract(path, r"([^/]+)\.jsonl$", 1)
 
 
-def _type_ok(value: Column, kind: str) -> Column:
-    shape = F.schema_of_variant(value)
+def _shape_ok(shape: Column, kind: str) -> Column:
+    """Whether a member's variant type name fits the schema type (null = key absent)."""
     accepted = shape.isin(*_ACCEPTED[kind], "VOID")
     if kind == "double":
         accepted = accepted | shape.startswith("DECIMAL")
-    return value.isNull() | accepted
+    return shape.isNull() | accepted
 
 
 def check_lines(lines: DataFrame, body: str = "body") -> DataFrame:
-    """Add ``reason`` (null for a loadable line) and the parsed record struct ``_rec``."""
+    """Add ``reason`` (null for a loadable line) and the parsed record struct ``_rec``.
+
+    ``_rec`` is meaningful only where ``reason`` is null.  The work is
+    staged so that each line is parsed once and each member's type is read
+    once.
+    """
     text = F.regexp_replace(F.col(body), "^\\x{FEFF}", "")
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    first = F.try_variant_get(wrapped, "$[0]", "variant")
-    extra = F.try_variant_get(wrapped, "$[1]", "variant")
-    is_object = F.schema_of_variant(first).startswith("OBJECT")
-    members = {name: F.try_variant_get(first, f"$.{name}", "variant") for name, _ in FEED_FIELDS}
+    # The parse is bound through a one-element inline (a generator).  A
+    # later filter on the outcome then stays above it; otherwise the
+    # optimizer would push the filter down and repeat the parse once for
+    # every reference in the condition.
+    parsed = F.struct(text.rlike(r"(?U)^\s*$").alias("_blank"),
+                      F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).alias("_wrapped"))
+    staged = lines.select("*", F.inline(F.array(parsed)))
+    staged = staged.withColumn("_first", F.try_variant_get(F.col("_wrapped"), "$[0]", "variant")) \
+        .withColumn("_extra", F.try_variant_get(F.col("_wrapped"), "$[1]", "variant").isNotNull()) \
+        .drop("_wrapped")
+    first = F.col("_first")
+    staged = staged.withColumn("_shapes", F.struct(
+        F.schema_of_variant(first).alias("_self"),
+        *[F.schema_of_variant(F.try_variant_get(first, f"$.{name}", "variant")).alias(name)
+          for name, _ in FEED_FIELDS]))
     types_ok = None
     for name, kind in FEED_FIELDS:
-        ok = _type_ok(members[name], kind)
+        ok = _shape_ok(F.col(f"_shapes.{name}"), kind)
         types_ok = ok if types_ok is None else (types_ok & ok)
-    reason = (F.when(text.rlike(r"(?U)^\s*$"), "blank")
-              .when(wrapped.isNull() | first.isNull() | extra.isNotNull(), "not_json")
-              .when(~is_object, "not_object")
+    reason = (F.when(F.col("_blank"), "blank")
+              .when(first.isNull() | F.col("_extra"), "not_json")
+              .when(~F.col("_shapes._self").startswith("OBJECT"), "not_object")
               .when(~types_ok, "type_mismatch"))
     record = F.struct(*[
         F.try_variant_get(first, f"$.{name}", kind).alias(_COLUMN_OF_KEY.get(name, name))
         for name, kind in FEED_FIELDS])
-    return lines.withColumn("reason", reason).withColumn("_rec", record)
+    return (staged.withColumn("reason", reason).withColumn("_rec", record)
+            .drop("_blank", "_first", "_extra", "_shapes"))
 
 
 def loaded_records(checked: DataFrame, keep: list[str]) -> DataFrame:

@@ -40,6 +40,20 @@ def read_reviews(spark: SparkSession, path: str, columns: list[str] | None = Non
     return df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores when the input has fewer splits than cores.
+
+    CPU-heavy per-row work (text scoring, JSON parsing, hashing) otherwise
+    runs in as many tasks as the input has splits, which for a small file
+    with one row group is one.  Large inputs already have more splits than
+    cores and are returned unchanged, with no shuffle added.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def drop_row_identity(df: DataFrame) -> DataFrame:
     return df.drop(*ROW_IDENTITY)
 
