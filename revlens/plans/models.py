@@ -57,8 +57,11 @@ class RatingSetup:
     """
 
     def __init__(self, clean: DataFrame, seed: int = RATING_SPLIT_SEED, identity=ROW_IDENTITY):
-        self.user_index = features.id_index(clean, "user_id").checkpoint()
-        self.product_index = features.id_index(clean, "parent_asin").checkpoint()
+        # The index tables are joined several times (triples, decoding); they
+        # are deterministic, so a lost cached block is simply recomputed.
+        self.user_index = features.id_index(clean, "user_id").persist(StorageLevel.MEMORY_AND_DISK)
+        self.product_index = features.id_index(clean, "parent_asin").persist(
+            StorageLevel.MEMORY_AND_DISK)
         keep = ["user_id", "parent_asin", *[c for c in identity if c not in ("user_id",
                                                                               "parent_asin")]]
         triples = features.rating_triples(clean, self.user_index, self.product_index, keep=keep)
@@ -77,7 +80,7 @@ def _rating_setup(spark: SparkSession, tables_dir: str) -> RatingSetup:
 
 def rating_model_metrics(setup: RatingSetup, model: RatingModel) -> DataFrame:
     """One row: train_rows, test_rows, scored_rows, rmse, baseline_rmse."""
-    mean_rating = setup.train.select(F.avg(F.col("rating").cast("double"))).scalar()
+    mean_rating = F.lit(setup.train.agg(F.avg(F.col("rating").cast("double"))).first()[0])
     scored = model.als.transform(setup.test)
     err = F.col("rating").cast("double") - F.col("prediction").cast("double")
     base = F.col("rating").cast("double") - mean_rating
