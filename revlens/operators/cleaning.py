@@ -40,8 +40,14 @@ def drop_missing_keys(df: DataFrame, keys: tuple[str, ...] = KEY_COLUMNS) -> Dat
 
 
 def cast_rating(df: DataFrame) -> DataFrame:
-    """Store the rating as float, without a range check."""
-    return df.withColumn("rating", F.col("rating").cast("float"))
+    """Store the rating as float, without a range check.
+
+    A rating that cannot be read as a number (possible when ratings arrive
+    as text) drops its row rather than failing the job.
+    """
+    typed = F.col("rating").try_cast("float")
+    return (df.filter(F.col("rating").isNull() | typed.isNotNull())
+            .withColumn("rating", typed))
 
 
 def _ordered(df: DataFrame) -> DataFrame:

@@ -42,6 +42,11 @@ def sentiment_by_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sentiment.sentiment_by_rating(clean_rows(spark, tables_dir))
 
 
+def sentiment_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each predicted sentiment over all clean reviews."""
+    return sentiment.sentiment_shares(clean_rows(spark, tables_dir))
+
+
 def sample_sentiment_report(spark: SparkSession, tables_dir: str, n: int = SAMPLE_SIZE,
                             seed: int = 42) -> DataFrame:
     """Sentiment counts by star over a fixed-size seeded sample of clean reviews."""
