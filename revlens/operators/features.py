@@ -14,6 +14,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import IDF, HashingTF, StopWordsRemover, Tokenizer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
@@ -177,8 +178,10 @@ class ReviewFeaturizer:
     @classmethod
     def fit(cls, clean: DataFrame, num_features: int = NUM_FEATURES,
             min_doc_freq: int = MIN_DOC_FREQ) -> "ReviewFeaturizer":
-        user_index = id_index(clean, "user_id")
-        product_index = id_index(clean, "parent_asin")
+        # Every transform joins the index tables, so they are kept; they are
+        # deterministic, and a lost cached block is recomputed.
+        user_index = id_index(clean, "user_id").persist(StorageLevel.MEMORY_AND_DISK)
+        product_index = id_index(clean, "parent_asin").persist(StorageLevel.MEMORY_AND_DISK)
         indexed = cls._with_indices(clean, user_index, product_index)
         model = cls.text_pipeline(num_features, min_doc_freq).fit(indexed)
         return cls(model, user_index, product_index)

@@ -26,10 +26,12 @@ def number_within(df: DataFrame, by: list[str], order: list[Column], name: str =
 
     ``order`` must be a total order up to rows whose remaining columns do not
     matter to the caller; ties among them are numbered in any order.
-    With ``by=[]`` the whole table is one group.
+    With ``by=[]`` the whole table is one group.  The range partitioning has
+    ``num_partitions`` ranges, by default the session's shuffle width.
     """
     keys = [F.col(c) for c in by] + list(order)
-    parts = num_partitions or df.sparkSession.sparkContext.defaultParallelism
+    spark = df.sparkSession
+    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(max(parts, 1), *keys).sortWithinPartitions(*keys)
     tagged = (ranged.withColumn(_PART, F.spark_partition_id())
               .withColumn(_POS, F.monotonically_increasing_id()))

@@ -174,9 +174,11 @@ def _sampled_rows(spark: SparkSession, tables_dir: str):
 
 
 def _split(rows: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+    """Training and test rows, cached for iterative fits, at most one partition per core."""
     train, test = sampling.train_test_split(rows, 0.8, seed, identity=["_identity"])
-    return (train.persist(StorageLevel.MEMORY_AND_DISK),
-            test.persist(StorageLevel.MEMORY_AND_DISK))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return (train.coalesce(cores).persist(StorageLevel.MEMORY_AND_DISK),
+            test.coalesce(cores).persist(StorageLevel.MEMORY_AND_DISK))
 
 
 def _train_one(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
