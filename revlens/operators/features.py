@@ -35,6 +35,11 @@ def label_positive(df: DataFrame, threshold: float = POSITIVE_FROM) -> DataFrame
     return df.withColumn("label", F.when(F.col("rating") >= threshold, 1.0).otherwise(0.0))
 
 
+def training_rows(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Model input: the named columns of rows where none of them is null."""
+    return df.select(*columns).na.drop()
+
+
 def id_index(df: DataFrame, column: str) -> DataFrame:
     """(id, idx, rows): dense 0-based index of ``column``'s values, most rows first.
 

@@ -15,35 +15,43 @@ def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def user_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each lookup request's clean reviews (product, rating, time); blank refs match nothing."""
     return customers.user_reviews(clean_rows(spark, tables_dir), _requests(spark, tables_dir))
 
 
 def user_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user: clean reviews, mean rating (2 places) and distinct products."""
     return customers.user_summary(clean_rows(spark, tables_dir))
 
 
 def user_rating_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user and rating: reviews and share of the user's reviews."""
     return customers.user_rating_distribution(clean_rows(spark, tables_dir))
 
 
 def user_monthly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user and UTC month: reviews and mean rating (epoch unit per user)."""
     return customers.user_monthly_activity(clean_rows(spark, tables_dir))
 
 
 def user_top_products(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Every user's k best-rated products, one entry per product."""
     return customers.user_top_products(clean_rows(spark, tables_dir), k=k)
 
 
 def top_products_for_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each accepted lookup request answered with up to k best-rated products."""
     return customers.top_products_for_requests(clean_rows(spark, tables_dir),
                                                _requests(spark, tables_dir))
 
 
 def request_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each lookup request's outcome: answered, rejected or not_found."""
     return customers.request_outcomes(clean_rows(spark, tables_dir), _requests(spark, tables_dir))
 
 
 def user_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every user's timed clean reviews numbered by time, product and rating."""
     return customers.user_timeline(clean_rows(spark, tables_dir))
 
 

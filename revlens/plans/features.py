@@ -15,15 +15,18 @@ from revlens.sources.tables import drop_row_identity, write_table
 
 
 def label_positive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each clean review with label 1.0 when rated 4 or more, else 0.0."""
     return features.label_positive(clean_rows(spark, tables_dir)).select(
         "review_id", "rating", "label")
 
 
 def index_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dense 0-based user and product indices, most rows first, ties by id."""
     return features.index_ids(clean_rows(spark, tables_dir))
 
 
 def tokenize_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each clean review's lower-cased tokens split at single white-space characters."""
     return features.tokenize(clean_rows(spark, tables_dir).select("review_id", "text")).select(
         "review_id", "tokens")
 
@@ -39,6 +42,7 @@ def _term_counts(clean: DataFrame) -> DataFrame:
 
 
 def hashed_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Long form of hashed term counts (10,000 slots) of every clean review."""
     return _term_counts(clean_rows(spark, tables_dir))
 
 
@@ -48,10 +52,12 @@ def _tfidf(clean: DataFrame) -> DataFrame:
 
 
 def tfidf_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Long form of TF-IDF weights over all clean reviews (slots in fewer than 5 get 0)."""
     return _tfidf(clean_rows(spark, tables_dir))
 
 
 def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Long form of the 10,002-wide vector: TF-IDF weights, user and product index."""
     clean = clean_rows(spark, tables_dir)
     indexed = features.attach_indices(clean.select("review_id", "user_id", "parent_asin"),
                                       features.id_index(clean, "user_id"),
@@ -60,6 +66,7 @@ def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rating_triples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(user index, product index, rating) for every clean review."""
     clean = clean_rows(spark, tables_dir)
     return features.rating_triples(clean, features.id_index(clean, "user_id"),
                                    features.id_index(clean, "parent_asin"))
@@ -82,12 +89,14 @@ def build_review_features(spark: SparkSession, tables_dir: str,
 
 def sample_fraction(spark: SparkSession, tables_dir: str, fraction: float = 0.12,
                     seed: int = 42) -> DataFrame:
+    """A seeded 12% Bernoulli sample of clean reviews."""
     drawn = sampling.sample_fraction(clean_rows(spark, tables_dir, row_identity=True),
                                      fraction, seed)
     return drop_row_identity(drawn).select("review_id", "user_id", "parent_asin", "rating", "text")
 
 
 def sample_rows(spark: SparkSession, tables_dir: str, n: int = 1000, seed: int = 42) -> DataFrame:
+    """Exactly n clean reviews drawn uniformly without replacement."""
     if not 500 <= n <= 5000:
         raise ValueError("n must lie in 500..5000")
     drawn = sampling.sample_rows(clean_rows(spark, tables_dir, row_identity=True), n, seed)
@@ -95,6 +104,7 @@ def sample_rows(spark: SparkSession, tables_dir: str, n: int = 1000, seed: int =
 
 
 def train_test_split(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    """Each clean review labelled train (80%) or test (20%) by a seeded draw."""
     labelled = sampling.with_split(clean_rows(spark, tables_dir, row_identity=True),
                                    (0.8, 0.2), seed)
     return labelled.select("review_id", "split")

@@ -13,6 +13,7 @@ from revlens.sources.tables import write_table
 
 
 def read_review_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every loadable .jsonl feed line as a typed review record with its category."""
     return feed.read_review_json(table(spark, tables_dir, "review_feed"))
 
 

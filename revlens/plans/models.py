@@ -111,12 +111,14 @@ def train_rating_model(spark: SparkSession, tables_dir: str,
 
 
 def predict_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted rating of every held-out pair whose user and product were trained."""
     setup = _rating_setup(spark, tables_dir)
     model = setup.fit()
     return model.als.transform(setup.test).select("user_id", "parent_asin", "rating", "prediction")
 
 
 def recommend_products(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ten best-scoring products for every trained user."""
     return _rating_setup(spark, tables_dir).fit().recommend(None, k)
 
 
@@ -193,14 +195,17 @@ def _train_one(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def train_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out predictions of multinomial logistic regression on TF-IDF."""
     return _train_one(spark, tables_dir, "logistic_regression")
 
 
 def train_random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out predictions of a 40-tree random forest on TF-IDF."""
     return _train_one(spark, tables_dir, "random_forest")
 
 
 def train_naive_bayes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out predictions of multinomial naive Bayes on TF-IDF."""
     return _train_one(spark, tables_dir, "naive_bayes")
 
 

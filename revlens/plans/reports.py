@@ -22,90 +22,111 @@ def clean_reviews(spark: SparkSession, tables_dir: str, out_dir: str | None = No
 
 
 def drop_duplicate_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw reviews with repeated deliveries (rows equal in every column) collapsed to one."""
     return cleaning.drop_duplicate_reviews(raw_reviews(spark, tables_dir))
 
 
 def rating_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean reviews per star rating with star label and percent share (1 place, half to even)."""
     return reports.rating_distribution(clean_rows(spark, tables_dir).select("rating"), "float")
 
 
 def rating_distribution_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw reviews per rating, missing ratings as their own group, with percent share."""
     return reports.rating_distribution(raw_reviews(spark, tables_dir).select("rating"))
 
 
 def power_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw users (null and empty ids included as groups) with more than fifty rows, and their number."""
     return reports.power_users(raw_reviews(spark, tables_dir).select("user_id"))
 
 
 def top_products_raw(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
+    """The twenty most-reviewed raw products (null is a group), ranked by rows then code."""
     return reports.top_products(raw_reviews(spark, tables_dir).select("parent_asin"), n)
 
 
 def top_products(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """The n (5-25) most-reviewed clean products, ranked, with a ``#rank: code`` label."""
     if not 5 <= n <= 25:
         raise ValueError("n must lie in 5..25")
     return reports.top_products(clean_rows(spark, tables_dir), n, labelled=True)
 
 
 def profile_raw_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Long profile of the raw table: rows, rating mix, top twenty products, power users."""
     raw = raw_reviews(spark, tables_dir)
     log_schema(raw, "raw reviews")
     return reports.table_profile(raw)
 
 
 def dataset_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row over clean reviews: count, mean and exact median rating, 4+ share, products."""
     return reports.dataset_kpis(clean_rows(spark, tables_dir))
 
 
 def review_volume_yearly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean reviews per year of UTC review time from 2005 (one epoch unit per table)."""
     return reports.review_volume(clean_rows(spark, tables_dir), "year")
 
 
 def review_volume_quarterly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean reviews per quarter (``2019Q3``) of UTC review time from 2005."""
     return reports.review_volume(clean_rows(spark, tables_dir), "quarter")
 
 
 def review_volume_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean reviews per month (``2019-07``) of UTC review time from 2005."""
     return reports.review_volume(clean_rows(spark, tables_dir), "month")
 
 
 def verified_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean reviews from verified and from unverified purchases."""
     return reports.verified_breakdown(clean_rows(spark, tables_dir))
 
 
 def helpful_vote_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean reviews in six helpful-vote ranges, always six rows."""
     return reports.helpful_vote_buckets(clean_rows(spark, tables_dir))
 
 
 def length_by_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean text length in code points per rating, rounded half to even."""
     return reports.length_by_rating(clean_rows(spark, tables_dir))
 
 
 def length_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Histogram of clean text lengths up to 3,000 in 100-wide bins."""
     return reports.length_histogram(clean_rows(spark, tables_dir))
 
 
 def rating_by_verified(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean rating (2 places) and rows per purchase type."""
     return reports.rating_by_verified(clean_rows(spark, tables_dir))
 
 
 def rating_verified_crosstab(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean reviews per observed (rating, purchase type)."""
     return reports.rating_verified_crosstab(clean_rows(spark, tables_dir))
 
 
 def review_time_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw review's UTC review time and its year, quarter and month labels."""
     return reports.review_time_periods(raw_reviews(spark, tables_dir))
 
 
 def approx_distinct_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per category: rows, and estimated distinct users and products (within 5%)."""
     return approx.approx_distinct_counts(raw_reviews(spark, tables_dir))
 
 
 def approx_length_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per category: rows with text and estimated 50th/90th/99th length percentiles."""
     return approx.approx_length_percentiles(raw_reviews(spark, tables_dir))
 
 
 def approx_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products holding more than 1% of raw rows, with estimated counts, in one pass."""
     return approx.approx_top_products(raw_reviews(spark, tables_dir))
 
 

@@ -16,29 +16,35 @@ SAMPLE_SIZE = 1000
 
 
 def polarity_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Positive and negative lexicon hits of every raw review."""
     reviews = raw_reviews(spark, tables_dir).select("review_id", "text")
     return sentiment.polarity_hits(reviews).select("review_id", "pos_hits", "neg_hits")
 
 
 def score_review_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sentiment label and confidence of every raw review."""
     reviews = raw_reviews(spark, tables_dir).select("review_id", "text")
     return sentiment.score_sentiment(reviews).select("review_id", "sentiment", "confidence")
 
 
 def predict_sentiment_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sentiment label and confidence of every posted text, retries included."""
     posted = table(spark, tables_dir, "sentiment_requests").select("request_id", "text")
     return sentiment.score_sentiment(posted).select("request_id", "sentiment", "confidence")
 
 
 def sentiment_vs_prior(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each clean review's positive lean beside the share of clean reviews rated 4+."""
     return sentiment.sentiment_vs_prior(clean_rows(spark, tables_dir))
 
 
 def sentiment_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean reviews per predicted sentiment over the whole table."""
     return sentiment.sentiment_distribution(clean_rows(spark, tables_dir))
 
 
 def sentiment_by_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean reviews per (star, predicted sentiment)."""
     return sentiment.sentiment_by_rating(clean_rows(spark, tables_dir))
 
 

@@ -136,6 +136,17 @@ def read_landing_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
                     F.col("_metadata.file_path").alias("source_file")))
 
 
+def read_jsonl(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Typed review records of every loadable line under ``landing_dir``, with ``category``.
+
+    Lines that do not load are left out; ``quarantine_lines`` or the
+    ingest's quarantine table keep them.
+    """
+    checked = check_lines(read_landing_lines(spark, landing_dir))
+    return loaded_records(checked.withColumn("category", category_of(F.col("source_file"))),
+                          ["category"])
+
+
 def _raw_rows(checked: DataFrame) -> DataFrame:
     loaded = loaded_records(checked.withColumn("category", category_of(F.col("source_file"))),
                             ["category"])

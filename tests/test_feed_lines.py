@@ -93,3 +93,14 @@ def test_feed_table_matches_python(spark, data_root, which):
             assert row["text"] == value.get("text")
             assert row["ts_epoch"] == value.get("timestamp")
             assert row["rating"] == value.get("rating")
+
+
+def test_read_jsonl_reads_only_finished_files(spark, tmp_path):
+    # Made-up delivery files for the test: one finished, one still uploading.
+    folder = tmp_path / "landing" / "2023-10-01" / "b1"
+    folder.mkdir(parents=True)
+    (folder / "Toys.jsonl").write_text('{"rating": 5.0, "user_id": "A1"}\nnot json\n\n',
+                                       encoding="utf-8")
+    (folder / "Toys.jsonl.part").write_text('{"rating": 1.0}\n', encoding="utf-8")
+    rows = feed.read_jsonl(spark, str(tmp_path / "landing")).collect()
+    assert [(r["category"], r["rating"], r["user_id"]) for r in rows] == [("Toys", 5.0, "A1")]
