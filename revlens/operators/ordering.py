@@ -43,3 +43,25 @@ def number_within(df: DataFrame, by: list[str], order: list[Column], name: str =
         tagged.join(spans.drop(_COUNT), [_PART])
     seq = (F.col(_OFFSET) + F.col(_POS) - F.col(_FIRST) + 1).cast("int")
     return joined.withColumn(name, seq).drop(_PART, _POS, _FIRST, _OFFSET)
+
+
+def running_total(df: DataFrame, order: list[Column], weight: str, name: str = "running",
+                  num_partitions: int | None = None) -> DataFrame:
+    """Add ``name`` = sum of ``weight`` over all rows up to and including this one in ``order``.
+
+    ``order`` must be a total order.  Rows are range-partitioned on the
+    order, summed within each range, and each range adds the totals of the
+    ranges before it, so no task ever holds more than one range.
+    """
+    spark = df.sparkSession
+    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(max(parts, 1), *order).withColumn(_PART, F.spark_partition_id())
+    within = Window.partitionBy(_PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.withColumn("_run_local", F.sum(weight).over(within))
+    spans = ranged.groupBy(_PART).agg(F.sum(weight).alias("_run_span"))
+    earlier = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    spans = spans.select(_PART, F.coalesce(F.sum("_run_span").over(earlier), F.lit(0))
+                         .alias("_run_offset"))
+    return (local.join(spans, _PART)
+            .withColumn(name, F.col("_run_offset") + F.col("_run_local"))
+            .drop(_PART, "_run_local", "_run_offset"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from revlens.functions.epochs import epoch_to_timestamp, period_label
 from revlens.functions.labels import purchase_label, star_label, text_length
+from revlens.operators.ordering import running_total
 
 VOLUME_SINCE = "2005-01-01"
 POWER_USER_MIN = 50  # users with strictly more raw reviews than this
@@ -65,15 +66,34 @@ def top_products(df: DataFrame, n: int = 10, labelled: bool = False) -> DataFram
     return ranked.select(*cols)
 
 
+def exact_median(df: DataFrame, column: str) -> Column:
+    """Exact median of a column (mean of the two middle values for an even count), as a scalar.
+
+    Rows are counted per distinct value first, and positions come from
+    running totals over range partitions, so neither the rows nor the
+    distinct values are ever gathered in one task.
+    """
+    values = (df.select(F.col(column).cast("double").alias("v")).filter(F.col("v").isNotNull())
+              .groupBy("v").agg(_count().alias("n")))
+    placed = running_total(values, [F.col("v")], "n", "upto")
+    total = values.select(F.sum("n")).scalar()
+    low, high = F.floor((total + 1) / 2), F.ceil((total + 1) / 2)
+    first = F.col("upto") - F.col("n") + 1
+    middle = placed.filter(((first <= low) & (F.col("upto") >= low))
+                           | ((first <= high) & (F.col("upto") >= high)))
+    return middle.select(F.avg("v")).scalar()
+
+
 def dataset_kpis(df: DataFrame) -> DataFrame:
     """One row: reviews, mean and exact median rating, share at 4+ stars, distinct products."""
     rating = F.col("rating").cast("double")
     return df.agg(
         _count().alias("reviews"),
         F.avg(rating).alias("mean_rating"),
-        F.median(rating).cast("double").alias("median_rating"),
         (F.count_if(rating >= 4) / _count()).alias("positive_share"),
-        F.count_distinct("parent_asin").alias("products"))
+        F.count_distinct("parent_asin").alias("products"),
+    ).select("reviews", "mean_rating", exact_median(df, "rating").alias("median_rating"),
+             "positive_share", "products")
 
 
 def with_review_time(df: DataFrame, by: str | None = None, name: str = "review_time",

@@ -58,8 +58,17 @@ def shared_dir(spark: SparkSession) -> str:
     return configured.removeprefix("file:")
 
 
+def _is_local(path: str) -> bool:
+    return "://" not in path
+
+
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
-    """A folder for one run of one job, unique so runs never overwrite each other."""
-    path = os.path.join(shared_dir(spark), "revlens-runs", f"{purpose}-{uuid.uuid4().hex[:12]}")
-    os.makedirs(path, exist_ok=True)
+    """A folder for one run of one job, unique so runs never overwrite each other.
+
+    On a shared file system named by URI (``hdfs://``, object stores) the
+    folder is created by the first writer; a local path is created here.
+    """
+    path = f"{shared_dir(spark).rstrip('/')}/revlens-runs/{purpose}-{uuid.uuid4().hex[:12]}"
+    if _is_local(path):
+        os.makedirs(path, exist_ok=True)
     return path

@@ -161,3 +161,13 @@ def test_numbering_spreads_a_hot_group(spark, parts):
         Window.partitionBy("user_id").orderBy("t", "id")))
     assert sorted(got.select("user_id", "id", "seq").collect()) == \
         sorted(want.select("user_id", "id", "seq").collect())
+
+
+@pytest.mark.parametrize("values", [[1.0, 2.0, 4.0, 5.0], [3.0], [5.0, 1.0, 1.0],
+                                    [float(i % 97) / 7 for i in range(1001)]])
+def test_exact_median_matches_sorting(spark, values):
+    import statistics
+
+    df = spark.createDataFrame([(v,) for v in values] + [(None,)], "rating double")
+    got = df.select(reports.exact_median(df, "rating").alias("m")).first()["m"]
+    assert got == pytest.approx(statistics.median(values))
