@@ -4,7 +4,7 @@ import pytest
 
 from revlens.operators.sentiment import score_sentiment
 
-# (text, positive hits, negative hits, sentiment, confidence)
+# Sentences made up for the test: (text, positive hits, negative hits, sentiment, confidence).
 CASES = [
     ("This product is absolutely amazing and perfect! I love it.", 3, 0, "Positive", 0.99),
     ("This is terrible, broken garbage. A complete waste of money.", 0, 4, "Negative", 0.90),
