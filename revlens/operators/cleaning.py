@@ -5,6 +5,14 @@ uses map-side partial aggregation, so a product holding a tenth of all rows
 costs one partial count per input split rather than a hot task; the joins
 are left to adaptive execution, which broadcasts a count table when its
 measured size is small and otherwise splits skewed partitions.
+
+When the rows carry their scan identity (file and row position), the
+counts are attached through a narrow key table: only (identity, user,
+product) goes through the two joins keyed by user and by product, and the
+full rows, text included, are joined once on the identity, a unique and
+therefore evenly spread key.  Without it the full rows would be shuffled
+twice, each time by a skewed key, whenever the count tables are too large
+to broadcast.
 """
 
 from __future__ import annotations
@@ -13,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlens.schema import CLEAN_COLUMNS
+from revlens.sources.tables import ROW_IDENTITY
 
 # Values that replace nulls (and NaN ratings) before anything else.
 CLEAN_DEFAULTS = {
@@ -62,13 +71,19 @@ def with_activity_counts(df: DataFrame, min_user: int = 0, min_product: int = 0)
     join keeps exactly the rows a filter after the join would keep, and
     makes the tables that are joined smaller.
     """
-    users = df.groupBy("user_id").agg(F.count(F.lit(1)).alias("user_review_count"))
-    products = df.groupBy("parent_asin").agg(F.count(F.lit(1)).alias("product_review_count"))
+    identity = [c for c in ROW_IDENTITY if c in df.columns]
+    narrow = len(identity) == len(ROW_IDENTITY)
+    keyed = df.select(*identity, "user_id", "parent_asin") if narrow else df
+    users = keyed.groupBy("user_id").agg(F.count(F.lit(1)).alias("user_review_count"))
+    products = keyed.groupBy("parent_asin").agg(F.count(F.lit(1)).alias("product_review_count"))
     if min_user > 0:
         users = users.filter(F.col("user_review_count") >= min_user)
     if min_product > 0:
         products = products.filter(F.col("product_review_count") >= min_product)
-    return _ordered(df.join(users, "user_id").join(products, "parent_asin"))
+    counted = keyed.join(users, "user_id").join(products, "parent_asin")
+    if not narrow:
+        return _ordered(counted)
+    return _ordered(df.join(counted.drop("user_id", "parent_asin"), identity))
 
 
 def filter_cold_start(df: DataFrame, min_user: int = MIN_USER_REVIEWS,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from revlens.operators.cleaning import clean_reviews
 from revlens.session import use_utc
-from revlens.sources.tables import read_reviews, spread, table_path
+from revlens.sources.tables import drop_row_identity, read_reviews, spread, table_path
 
 
 def raw_reviews(spark: SparkSession, tables_dir: str, row_identity: bool = False) -> DataFrame:
@@ -16,8 +16,13 @@ def raw_reviews(spark: SparkSession, tables_dir: str, row_identity: bool = False
 
 
 def clean_rows(spark: SparkSession, tables_dir: str, row_identity: bool = False) -> DataFrame:
-    """Clean reviews computed from the raw table (lazily; nothing is written)."""
-    return clean_reviews(raw_reviews(spark, tables_dir, row_identity))
+    """Clean reviews computed from the raw table (lazily; nothing is written).
+
+    The scan identity is always read, since cleaning joins on it; it is
+    kept in the result only when ``row_identity`` is set.
+    """
+    clean = clean_reviews(raw_reviews(spark, tables_dir, row_identity=True))
+    return clean if row_identity else drop_row_identity(clean)
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

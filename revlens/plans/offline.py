@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from revlens.operators import cleaning, features, reports
 from revlens.plans.models import compare_model_runs
 from revlens.sources.feed import read_raw_table, resume_ingest
-from revlens.sources.tables import log_schema, read_reviews, write_table
+from revlens.sources.tables import drop_row_identity, log_schema, read_reviews, write_table
 
 log = logging.getLogger(__name__)
 
@@ -36,7 +36,8 @@ def run_offline_chain(spark: SparkSession, landing_dir: str, work_dir: str) -> D
     write_table(reports.table_profile(raw), paths["profile"])
     stages.append(("profile", paths["profile"], spark.read.parquet(paths["profile"]).count()))
 
-    write_table(cleaning.clean_reviews(raw), paths["clean"])
+    identified = read_raw_table(spark, paths["raw"], row_identity=True)
+    write_table(drop_row_identity(cleaning.clean_reviews(identified)), paths["clean"])
     clean = read_reviews(spark, paths["clean"])
     stages.append(("clean", paths["clean"], clean.count()))
 

@@ -17,7 +17,7 @@ from revlens.sources.tables import log_schema, write_table
 def clean_reviews(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the clean table as Snappy Parquet and return it as read back."""
     path = out_dir or os.path.join(new_run_dir(spark, "clean"), "clean_reviews")
-    write_table(cleaning.clean_reviews(raw_reviews(spark, tables_dir)), path)
+    write_table(clean_rows(spark, tables_dir), path)
     return spark.read.parquet(path)
 
 

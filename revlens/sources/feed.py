@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revlens.schema import FEED_FIELDS, FEED_RECORD_COLUMNS
+from revlens.sources.tables import ROW_FILE, ROW_INDEX
 
 REASONS = ("blank", "not_json", "not_object", "type_mismatch")
 
@@ -154,9 +155,16 @@ def _raw_rows(checked: DataFrame) -> DataFrame:
                          *[c for c in RAW_TABLE_SCHEMA.fieldNames() if c != "review_id"])
 
 
-def read_raw_table(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Read a raw table written by the ingest; ``category`` comes from the folder names."""
-    return spark.read.schema(RAW_TABLE_SCHEMA).parquet(raw_dir)
+def read_raw_table(spark: SparkSession, raw_dir: str, row_identity: bool = False) -> DataFrame:
+    """Read a raw table written by the ingest; ``category`` comes from the folder names.
+
+    ``row_identity`` adds each row's file and position, as ``read_reviews`` does.
+    """
+    df = spark.read.schema(RAW_TABLE_SCHEMA).parquet(raw_dir)
+    if row_identity:
+        df = df.select("*", F.col("_metadata.file_path").alias(ROW_FILE),
+                       F.col("_metadata.row_index").alias(ROW_INDEX))
+    return df
 
 
 def rows_per_category(raw: DataFrame) -> DataFrame:

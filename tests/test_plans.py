@@ -30,7 +30,8 @@ def test_no_python_evaluation(spark, sf_dir, job):
 
 def test_reports_read_only_needed_columns(spark, sf_dir):
     text = plan_of(reports.rating_distribution(spark, sf_dir))
-    assert "ReadSchema: struct<user_id:string,parent_asin:string,rating:double>" in text
+    # Keys, rating and the scan's row position; never the review text.
+    assert "ReadSchema: struct<user_id:string,parent_asin:string,rating:double" in text
     assert "text:string" not in text
 
 
