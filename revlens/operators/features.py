@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.operators.ordering import number_within
+from revlens.sources.tables import ROW_IDENTITY
 
 NUM_FEATURES = 10_000
 MIN_DOC_FREQ = 5
@@ -60,11 +61,20 @@ def index_ids(df: DataFrame) -> DataFrame:
 
 def attach_indices(df: DataFrame, user_index: DataFrame, product_index: DataFrame,
                    how: str = "inner") -> DataFrame:
-    """Add ``user_idx`` and ``product_idx`` by joining the index tables."""
+    """Add ``user_idx`` and ``product_idx`` by joining the index tables.
+
+    Rows that carry their scan identity are indexed through a narrow
+    (identity, user, product) table, so the full rows are joined once on
+    the unique identity rather than twice on skewed user and product keys.
+    """
     users = user_index.select(F.col("id").alias("user_id"), F.col("idx").alias("user_idx"))
     products = product_index.select(F.col("id").alias("parent_asin"),
                                     F.col("idx").alias("product_idx"))
-    return df.join(users, "user_id", how).join(products, "parent_asin", how)
+    if not all(c in df.columns for c in ROW_IDENTITY):
+        return df.join(users, "user_id", how).join(products, "parent_asin", how)
+    keys = df.select(*ROW_IDENTITY, "user_id", "parent_asin")
+    indexed = keys.join(users, "user_id", how).join(products, "parent_asin", how)
+    return df.join(indexed.drop("user_id", "parent_asin"), list(ROW_IDENTITY), how)
 
 
 def rating_triples(clean: DataFrame, user_index: DataFrame, product_index: DataFrame,
