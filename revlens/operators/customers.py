@@ -31,13 +31,24 @@ def resolve_requests(requests: DataFrame) -> DataFrame:
     return requests.withColumn("user_id", F.when(trimmed != "", trimmed))
 
 
-def user_reviews(clean: DataFrame, requests: DataFrame) -> DataFrame:
-    """Each request's clean reviews: product, rating and time."""
+def user_reviews(clean: DataFrame, requests: DataFrame, limit: int | None = None) -> DataFrame:
+    """Each request's clean reviews: product, rating and time.
+
+    ``limit`` keeps a preview: the request's ``limit`` most recent reviews
+    (ties by product and rating), planned as a per-request partial limit.
+    """
     asked = resolve_requests(requests).filter(F.col("user_id").isNotNull()) \
         .select("request_id", "user_id")
     rows = clean.select("user_id", "parent_asin", "rating", "ts_epoch")
-    return asked.join(rows, "user_id").select("request_id", "user_id", "parent_asin",
-                                              "rating", "ts_epoch")
+    out = asked.join(rows, "user_id").select("request_id", "user_id", "parent_asin",
+                                             "rating", "ts_epoch")
+    if limit is None:
+        return out
+    if limit < 1:
+        raise ValueError("limit must be at least 1")
+    recent = Window.partitionBy("request_id").orderBy(
+        F.desc_nulls_last("ts_epoch"), F.asc("parent_asin"), F.desc("rating"))
+    return out.withColumn("_n", F.row_number().over(recent)).filter(F.col("_n") <= limit).drop("_n")
 
 
 def for_users(clean: DataFrame, users: DataFrame | list[str] | None) -> DataFrame:

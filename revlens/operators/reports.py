@@ -12,7 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from revlens.functions.epochs import epoch_to_timestamp, period_label
+from revlens.functions.epochs import MILLIS_THRESHOLD, epoch_to_timestamp, period_label
 from revlens.functions.labels import purchase_label, star_label, text_length
 from revlens.operators.ordering import running_total
 
@@ -97,13 +97,19 @@ def dataset_kpis(df: DataFrame) -> DataFrame:
 
 
 def with_review_time(df: DataFrame, by: str | None = None, name: str = "review_time",
-                     largest: Column | None = None) -> DataFrame:
+                     largest: Column | None = None, unit: str = "auto") -> DataFrame:
     """Add the UTC review time of ``ts_epoch``.
 
-    The unit is decided per column (``by=None``) or per value of ``by``.  The
-    per-group maximum is a grouped aggregate joined back, which adaptive
-    execution can split when one group is very large.
+    With ``unit="auto"`` the unit is decided per column (``by=None``) or per
+    value of ``by``; the per-group maximum is a grouped aggregate joined
+    back, which adaptive execution can split when one group is very large.
+    ``unit="ms"`` or ``"s"`` fixes the unit and skips that pass.
     """
+    if unit in ("ms", "s"):
+        fixed = F.lit(MILLIS_THRESHOLD + 1 if unit == "ms" else 0)
+        return df.withColumn(name, epoch_to_timestamp(F.col("ts_epoch"), fixed))
+    if unit != "auto":
+        raise ValueError("unit must be auto, ms or s")
     if largest is not None:
         return df.withColumn(name, epoch_to_timestamp(F.col("ts_epoch"), largest))
     if by is None:
@@ -212,6 +218,12 @@ def rating_verified_crosstab(df: DataFrame) -> DataFrame:
                     "reviews"))
 
 
+def table_schema(df: DataFrame) -> DataFrame:
+    """(position, column, type) for each column of ``df``: the schema as a small table."""
+    rows = [(i + 1, name, kind) for i, (name, kind) in enumerate(df.dtypes)]
+    return df.sparkSession.createDataFrame(rows, "position int, column string, type string")
+
+
 def table_profile(df: DataFrame, top_n: int = 20, more_than: int = POWER_USER_MIN) -> DataFrame:
     """Long profile of a raw table: row count, rating mix, top products, power-user count."""
     rows = df.agg(_count().alias("value")).select(

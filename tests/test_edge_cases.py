@@ -171,3 +171,24 @@ def test_exact_median_matches_sorting(spark, values):
     df = spark.createDataFrame([(v,) for v in values] + [(None,)], "rating double")
     got = df.select(reports.exact_median(df, "rating").alias("m")).first()["m"]
     assert got == pytest.approx(statistics.median(values))
+
+
+def test_fixed_epoch_unit(spark):
+    df = raw(spark, [(1, "U", "P", 4.0, "", 1_600_000_000, 0, True)])
+    ms = reports.with_review_time(df, unit="ms").first()["review_time"]
+    s = reports.with_review_time(df, unit="s").first()["review_time"]
+    assert ms.date() == dt.date(1970, 1, 19) and s.date() == dt.date(2020, 9, 13)
+
+
+def test_preview_keeps_most_recent(spark):
+    rows = [(i, "U1", f"P{i}", 4.0, "", 1_600_000_000_000 + i, 0, True) for i in range(60)]
+    requests = spark.createDataFrame([(1, "U1", 10)], "request_id long, user_ref string, top_k int")
+    out = customers.user_reviews(raw(spark, rows), requests, limit=50).collect()
+    assert len(out) == 50 and min(r["ts_epoch"] for r in out) == 1_600_000_000_000 + 10
+
+
+def test_schema_table(spark):
+    df = raw(spark, [(1, "U", "P", 4.0, "", 1, 0, True)])
+    out = reports.table_schema(df).orderBy("position").collect()
+    assert [(r["column"], r["type"]) for r in out][:3] == [
+        ("review_id", "bigint"), ("category", "string"), ("user_id", "string")]
