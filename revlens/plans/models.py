@@ -31,7 +31,8 @@ SAMPLE_FRACTION = 0.12
 CLASSIFIER_SPLIT_SEED = 43
 CLUSTER_SPLIT_SEED = 44
 
-RUN_COLUMNS = ["run", "kind", "name", "value"]
+# Columns of the run table: one parameter or metric of one model run per row.
+RUN_SCHEMA = "run string, kind string, name string, value double"
 
 
 def _materialize(df: DataFrame, run_dir: str, name: str) -> DataFrame:
@@ -44,7 +45,7 @@ def run_records(spark: SparkSession, run: str, params: dict, metrics: dict) -> D
     """Parameters and metrics of one run in long form: (run, kind, name, value)."""
     rows = [(run, "param", k, float(v)) for k, v in params.items()]
     rows += [(run, "metric", k, float(v)) for k, v in metrics.items()]
-    return spark.createDataFrame(rows, "run string, kind string, name string, value double")
+    return spark.createDataFrame(rows, RUN_SCHEMA)
 
 
 # ---------------------------------------------------------------- rating model
@@ -70,7 +71,7 @@ class RatingSetup:
         self.test = split.filter(F.col("split") == "test").drop("split")
 
     def fit(self) -> RatingModel:
-        model = fit_als(self.train.select("user_idx", "product_idx", "rating"))
+        model = fit_als(features.training_rows(self.train, ["user_idx", "product_idx", "rating"]))
         return RatingModel(model, self.user_index, self.product_index)
 
 
@@ -306,7 +307,7 @@ def compare_model_runs(spark: SparkSession, clean: DataFrame, run: str,
                                    {"silhouette": score}))
     rows.unpersist()
     if not records:
-        return spark.createDataFrame([], "run string, kind string, name string, value double")
+        return spark.createDataFrame([], RUN_SCHEMA)
 
     runs = records[0]
     for r in records[1:]:

@@ -83,6 +83,7 @@ def test_feed_table_matches_python(spark, data_root, which):
     want_q = {r["line_id"]: python_reason(r["body"])[0] for r in jsonl}
     got_q = {r["line_id"]: r["reason"] for r in feed.quarantine_lines(table).collect()}
     assert got_q == {k: v for k, v in want_q.items() if v is not None}
+    assert set(got_q.values()) <= set(feed.REASONS)
     loaded = feed.read_review_json(table)
     assert loaded.count() + len(got_q) == len(jsonl)
     by_id = {r["line_id"]: r for r in loaded.collect()}
