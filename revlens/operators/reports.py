@@ -115,10 +115,12 @@ def with_review_time(df: DataFrame, by: str | None = None, name: str = "review_t
     if by is None:
         top = df.select(F.max("ts_epoch")).scalar()
         return df.withColumn(name, epoch_to_timestamp(F.col("ts_epoch"), top))
-    tops = df.groupBy(by).agg(F.max("ts_epoch").alias("_largest_epoch"))
-    return (df.join(tops, by)
-            .withColumn(name, epoch_to_timestamp(F.col("ts_epoch"), F.col("_largest_epoch")))
-            .drop("_largest_epoch"))
+    tops = (df.groupBy(by).agg(F.max("ts_epoch").alias("_largest_epoch"))
+            .withColumnRenamed(by, "_unit_key"))
+    # Null-safe, so rows whose group key is null keep their (shared) unit too.
+    joined = df.join(tops, df[by].eqNullSafe(tops["_unit_key"]))
+    return (joined.withColumn(name, epoch_to_timestamp(F.col("ts_epoch"), F.col("_largest_epoch")))
+            .drop("_largest_epoch", "_unit_key"))
 
 
 def review_time_periods(df: DataFrame) -> DataFrame:

@@ -192,3 +192,11 @@ def test_schema_table(spark):
     out = reports.table_schema(df).orderBy("position").collect()
     assert [(r["column"], r["type"]) for r in out][:3] == [
         ("review_id", "bigint"), ("category", "string"), ("user_id", "string")]
+
+
+def test_per_user_unit_keeps_null_users(spark):
+    df = raw(spark, [(1, None, "P", 4.0, "", 1_600_000_000, 0, True),
+                     (2, "U", "P", 4.0, "", 1_600_000_000_000, 0, True)])
+    out = {r["review_id"]: r["review_time"] for r in
+           reports.with_review_time(df, by="user_id").collect()}
+    assert out[1].date() == dt.date(2020, 9, 13) and out[2].date() == dt.date(2020, 9, 13)
