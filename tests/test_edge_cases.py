@@ -200,3 +200,27 @@ def test_per_user_unit_keeps_null_users(spark):
     out = {r["review_id"]: r["review_time"] for r in
            reports.with_review_time(df, by="user_id").collect()}
     assert out[1].date() == dt.date(2020, 9, 13) and out[2].date() == dt.date(2020, 9, 13)
+
+
+@pytest.mark.parametrize("parts", [1, 4, 16])
+def test_running_total_matches_prefix_sums(spark, parts):
+    from itertools import accumulate
+
+    from revlens.operators.ordering import running_total
+
+    weights = [(i, (i * 37) % 11) for i in range(500)]
+    df = spark.createDataFrame(weights, "v long, n long").repartition(7)
+    got = {r["v"]: r["upto"] for r in
+           running_total(df, [F.col("v")], "n", "upto", num_partitions=parts).collect()}
+    want = dict(zip([v for v, _ in weights], accumulate(n for _, n in weights)))
+    assert got == want
+
+
+def test_spread_leaves_well_split_inputs_alone(spark):
+    from revlens.sources.tables import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    many = spark.range(1000).repartition(cores * 2)
+    assert spread(many) is many
+    few = spark.range(1000).coalesce(1)
+    assert spread(few).rdd.getNumPartitions() == cores
