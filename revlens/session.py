@@ -8,11 +8,11 @@ temporary folder would not survive the loss of the machine that wrote it.
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC time and adaptive execution, which picks
 # broadcast or sort-merge joins from measured sizes and splits skewed
@@ -42,33 +42,37 @@ def use_utc(spark: SparkSession) -> None:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The folder named by ``spark.checkpoint.dir``, which all machines share.
 
-    When the setting is absent (a bare local session, as in unit tests) a
-    fresh local folder is made and registered, so later calls agree.
+    Spark fixes that setting when the session starts.  A local session may
+    leave it out: a fresh local folder then takes its place.  On a cluster a
+    missing setting is an error, since no other folder is known to be shared.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = tempfile.mkdtemp(prefix="revlens-")
-        spark.conf.set("spark.checkpoint.dir", configured)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(configured)
-    return configured.removeprefix("file:")
+    context = spark.sparkContext
+    configured = context.getConf().get("spark.checkpoint.dir")
+    if configured:
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(configured)
+        return configured
+    if context.getCheckpointDir() is None:
+        if not re.match(r"local(\[|$)", context.master):
+            raise ValueError("start the session with spark.checkpoint.dir set to a folder "
+                             "that the driver and all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="revlens-"))
+    return context.getCheckpointDir()
 
 
-def _is_local(path: str) -> bool:
-    return "://" not in path
+def new_run_dir(spark: SparkSession, purpose: str) -> str:
+    """The path of a new folder for one run of one job; its first writer creates it."""
+    return f"{shared_dir(spark).rstrip('/')}/revlens-runs/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def new_run_dir(spark: SparkSession, purpose: str) -> str:
-    """A folder for one run of one job, unique so runs never overwrite each other.
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once to the shared folder and read it back.
 
-    On a shared file system named by URI (``hdfs://``, object stores) the
-    folder is created by the first writer; a local path is created here.
+    Later steps then start from files that outlive any executor, with no
+    lineage behind them and without computing ``df`` again.
     """
-    path = f"{shared_dir(spark).rstrip('/')}/revlens-runs/{purpose}-{uuid.uuid4().hex[:12]}"
-    if _is_local(path):
-        os.makedirs(path, exist_ok=True)
-    return path
+    path = new_run_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
