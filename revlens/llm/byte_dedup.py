@@ -19,14 +19,18 @@ from revlens.llm.batches import pieces
 from revlens.llm.repeats import covered_places, repeated_spans, with_spans
 
 STRING_BYTES = 50
-_GRAM = 16  # bytes of the strings under which suffixes of different documents meet
+_GRAM = 20  # bytes of the strings under which suffixes of different documents meet
 _DEPTH = 8  # of the first buckets
-# A fixed random code for each byte, never 0.
+# A fixed random code for each byte.
 _CODES = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
 
 
-def byte_codes(text: str) -> np.ndarray:
-    return _CODES[np.frombuffer(text.encode(), np.uint8)]
+def text_bytes(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode(), np.uint8)
+
+
+def byte_codes(data: np.ndarray) -> np.ndarray:
+    return _CODES[data]
 
 
 def suffix_buckets(data: np.ndarray, depth: int) -> np.ndarray:
@@ -53,9 +57,8 @@ def suffix_buckets(data: np.ndarray, depth: int) -> np.ndarray:
     return buckets
 
 
-def windows_by_suffix_buckets(codes: np.ndarray, owners: np.ndarray, length: int) -> np.ndarray:
-    """For each place whether its window of ``length`` codes is also a smaller owner's."""
-    data = np.unique(codes, return_inverse=True)[1].astype(np.uint8)
+def windows_by_suffix_buckets(data: np.ndarray, owners: np.ndarray, length: int) -> np.ndarray:
+    """For each place whether its string of ``length`` bytes is also a smaller owner's."""
     buckets = suffix_buckets(data, length)
     first = np.full(int(buckets.max()) + 1, np.iinfo(np.int64).max)
     np.minimum.at(first, buckets, owners)
@@ -63,7 +66,7 @@ def windows_by_suffix_buckets(codes: np.ndarray, owners: np.ndarray, length: int
 
 
 def _found_spans(docs: DataFrame, length: int, id_col: str, text_col: str) -> DataFrame:
-    spans = repeated_spans(docs, byte_codes, _GRAM, length, windows_by_suffix_buckets,
+    spans = repeated_spans(docs, text_bytes, byte_codes, _GRAM, length, windows_by_suffix_buckets,
                            id_col, text_col)
     return with_spans(docs, spans, id_col)
 

@@ -25,12 +25,12 @@ _WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 
 
 def word_codes(text: str) -> np.ndarray:
-    """A 64-bit code per word, never 0."""
+    """A 64-bit hash per word."""
     import xxhash
 
     numbers, distinct = number_words(text.encode())
     codes = np.fromiter(map(xxhash.xxh64_intdigest, distinct), np.uint64, len(distinct))
-    return np.maximum(codes, np.uint64(1))[numbers]
+    return codes[numbers]
 
 
 def windows_by_doubling(codes: np.ndarray, owners: np.ndarray, length: int) -> np.ndarray:
@@ -67,8 +67,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, id_col
     ``kept`` has the other words, parted by one space.  Rows without an id
     keep all words and take none from others; texts under one id are one text.
     """
-    spans = repeated_spans(docs, word_codes, window // 2, window, windows_by_doubling,
-                           id_col, text_col)
+    spans = repeated_spans(docs, word_codes, lambda codes: codes, window // 2, window,
+                           windows_by_doubling, id_col, text_col)
     source = with_spans(docs.select(id_col, text_col), spans, id_col)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

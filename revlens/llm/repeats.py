@@ -94,24 +94,26 @@ def gram_runs(codes: np.ndarray, ends: np.ndarray, gram: int, length: int) -> di
                     strict=True))
 
 
-def repeated_spans(docs: DataFrame, encode: Callable[[str], np.ndarray], gram: int, length: int,
+def repeated_spans(docs: DataFrame, symbols: Callable[[str], np.ndarray],
+                   codes: Callable[[np.ndarray], np.ndarray], gram: int, length: int,
                    shared_windows: Callable[[np.ndarray, np.ndarray, int], np.ndarray],
                    id_col: str, text_col: str) -> DataFrame:
     """(doc_id, start, end) stretches covered by windows that a smaller document has too.
 
-    ``encode`` gives a text's symbols as 64-bit codes.  ``shared_windows(codes,
-    owners, length)`` gets rows of codes (0 where there is none), the document
-    of each, and says for each place whether its window is in a row of a
-    smaller document.  Rows without an id take no part.
+    ``symbols`` turns a text into an array and ``codes`` such an array into
+    random-looking 64-bit numbers, equal for equal symbols.
+    ``shared_windows(symbols, owners, length)`` gets symbols side by side with
+    the document of each window and says for each place whether its window
+    also starts in a smaller document.  Rows without an id take no part.
     """
     texts = texts_of(docs, id_col, text_col).filter("doc_id IS NOT NULL")
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
             ids = batch.column("doc_id").to_numpy()
-            codes = [encode(text) for text in batch.column("text").to_pylist()]
-            ends = np.cumsum([len(c) for c in codes])
-            found = gram_runs(np.concatenate(codes), ends, gram, length)
+            parts = [symbols(text) for text in batch.column("text").to_pylist()]
+            ends = np.cumsum([len(part) for part in parts])
+            found = gram_runs(codes(np.concatenate(parts)), ends, gram, length)
             start = np.concatenate([[0], ends[:-1]])[found["text"]]
             owner = ids[found["text"]]
             # Of equal stretches the smallest document's goes on; the others are settled here.
@@ -174,8 +176,8 @@ def repeated_spans(docs: DataFrame, encode: Callable[[str], np.ndarray], gram: i
             out: tuple[list, ...] = ([], [], [], [])
             for doc_id, text, places in zip(*(batch.column(n).to_pylist() for n in
                                               ("doc_id", "text", "places")), strict=True):
-                codes = encode(text)
-                hasher = Hasher(codes)
+                found = symbols(text)
+                hasher = Hasher(codes(found))
                 at, first, last = (np.array([p[n] for p in places]) for n in ("at", "first", "last"))
                 middle = np.clip(at - half, first, last + 1)
                 for a, b, low, high in ((middle, last, at, at + length - half),
@@ -185,28 +187,33 @@ def repeated_spans(docs: DataFrame, encode: Callable[[str], np.ndarray], gram: i
                     for bucket, i, j in zip(hashes.tolist(), a[some].tolist(), b[some].tolist(),
                                             strict=True):
                         for column, value in zip(out, (bucket, doc_id, i,
-                                                       codes[i:j + length].tobytes()), strict=True):
+                                                       found[i:j + length].tobytes()), strict=True):
                             column.append(value)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(out[0], pa.int64()), pa.array(out[1], pa.int64()),
                  pa.array(out[2], pa.int32()), pa.array(out[3], pa.binary())],
-                ["bucket", "doc_id", "start", "codes"])
+                ["bucket", "doc_id", "start", "symbols"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kind = symbols("").dtype
         for table in whole_groups(batches, "bucket"):
-            owner, start = table["doc_id"].to_numpy(), table["start"].to_numpy().astype(np.int64)
-            rows = [np.frombuffer(c, np.uint64) for c in table["codes"].to_pylist()]
+            bucket, owner = table["bucket"].to_numpy(), table["doc_id"].to_numpy()
+            heads = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1]]))
+            several = np.minimum.reduceat(owner, heads) < np.maximum.reduceat(owner, heads)
+            some = np.flatnonzero(np.repeat(several, np.diff(np.append(heads, len(bucket)))))
+            if not len(some):
+                continue
+            rows = [np.frombuffer(x, kind) for x in table["symbols"].take(pa.array(some)).to_pylist()]
+            owner, start = owner[some], table["start"].to_numpy()[some].astype(np.int64)
             sizes = np.array([len(r) for r in rows])
-            # A zero between rows keeps windows from crossing them.
-            flat = np.zeros(int(sizes.sum()) + len(rows), dtype=np.uint64)
-            begins = np.cumsum(sizes + 1) - sizes - 1
-            place = np.arange(len(flat)) - np.repeat(begins, sizes + 1)
-            row = np.repeat(np.arange(len(rows)), sizes + 1)
-            flat[place < sizes[row]] = np.concatenate(rows)
+            row = np.repeat(np.arange(len(rows)), sizes)
+            place = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
             inside = place + length <= sizes[row]
-            hit = np.flatnonzero(shared_windows(flat, owner[row], length) & inside)
+            # A window that runs into the next row belongs to no document.
+            owners = np.where(inside, owner[row], np.iinfo(np.int64).max)
+            hit = np.flatnonzero(shared_windows(np.concatenate(rows), owners, length) & inside)
             if len(hit):
-                cut = np.flatnonzero((np.diff(hit) != 1)) + 1
+                cut = np.flatnonzero((np.diff(hit) != 1) | (np.diff(row[hit]) != 0)) + 1
                 a, b = hit[np.concatenate([[0], cut])], hit[np.concatenate([cut - 1, [len(hit) - 1]])]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(owner[row[a]]), pa.array((start[row[a]] + place[a]).astype(np.int32)),
@@ -216,7 +223,7 @@ def repeated_spans(docs: DataFrame, encode: Callable[[str], np.ndarray], gram: i
     places = found.filter("at >= 0").groupBy("doc_id").agg(
         F.collect_list(F.struct("at", "first", "last")).alias("places"))
     ends = (texts.join(places, "doc_id")
-            .mapInArrow(unfold, "bucket long, doc_id long, start int, codes binary")
+            .mapInArrow(unfold, "bucket long, doc_id long, start int, symbols binary")
             .repartition("bucket").sortWithinPartitions("bucket")
             .mapInArrow(compare, "doc_id long, start int, end int"))
     return covered.union(ends)
