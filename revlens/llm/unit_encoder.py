@@ -24,7 +24,7 @@ _SEPARATORS = re.compile("[\x1c-\x1f]")
 
 # A word of Latin letters with ASCII marks behind it (no apostrophe): the tokenizer parts
 # just these two.  Most units are of this kind and need no search for split points.
-_SIMPLE = re.compile(r"([A-Za-zÀ-ÖØ-öø-ɏ]*)([!-&(-/:-@\[-`{-~]*)")
+SIMPLE_UNIT = re.compile(r"([A-Za-zÀ-ÖØ-öø-ɏ]*)([!-&(-/:-@\[-`{-~]*)")
 
 MAX_UNITS = 600_000  # cached units per worker, about 120 MB; a full cache starts afresh
 MAX_UNIT_CHARS = 64  # longer units hardly repeat and are not kept
@@ -91,7 +91,7 @@ class UnitEncoder:
         space = text[:1] == " "
         if text[space:].isalpha() and text.isascii():
             return [token.id for token in self.model.tokenize("Ġ" + text[1:])]
-        simple = _SIMPLE.fullmatch(text, space)
+        simple = SIMPLE_UNIT.fullmatch(text, space)
         if not simple or len(text) == space:
             return self.whole(text)
         word, marks = simple.groups()

@@ -19,8 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from revlens.llm.batches import map_texts
+from revlens.llm.unit_encoder import BYTE_LETTERS, SIMPLE_UNIT
 
-MAX_WORDS = 400_000  # cached per worker; a full cache starts afresh
+MAX_WORDS = 700_000  # cached per worker; a full cache starts afresh
 MAX_WORD_CHARS = 64  # longer ones hardly repeat and are not kept
 _END = "\0"  # stands for the end-of-word suffix, as one letter
 # Python calls these four white space, the tokenizer does not.
@@ -117,8 +118,12 @@ class TextCoder:
         self.decoded: dict[str, str] = {}
 
     def word_ids(self, word: str) -> list[int]:
-        if word.isascii() and word.isalpha():
-            return self.piece(word.lower())
+        if simple := SIMPLE_UNIT.fullmatch(word):
+            # Lower-casing is all that normalisation does to Latin letters and marks.
+            letters, marks = simple.groups()
+            letters = letters.lower().encode().decode("latin-1").translate(BYTE_LETTERS)
+            found = self.piece(letters) if letters else []
+            return found + self.piece(marks) if marks else found
         found: list[int] = []
         for part in self.special.split(word):
             if part in self.added:
