@@ -116,15 +116,16 @@ def drop_repeated_bytes(docs: DataFrame, length: int = STRING_BYTES, id_col: str
     Bytes of a character that is cut in two are dropped; null texts stay null.
     """
     source = _found_spans(docs, length, id_col, text_col)
+    names = docs.columns
+    at = names.index(text_col)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        at = docs.columns.index(text_col)
         for batch in pieces(batches, text_col):
             texts = [text if not spans else _cut(text, spans)[3].decode(errors="ignore")
                      for text, spans in zip(batch.column(text_col).to_pylist(),
                                             batch.column("repeated_spans").to_pylist(), strict=True)]
             columns = batch.columns[:-1]
             columns[at] = pa.array(texts, pa.string())
-            yield pa.RecordBatch.from_arrays(columns, docs.columns)
+            yield pa.RecordBatch.from_arrays(columns, names)
 
     return source.mapInArrow(cut, docs.schema)

@@ -118,7 +118,8 @@ class TextCoder:
         self.decoded: dict[str, str] = {}
 
     def word_ids(self, word: str) -> list[int]:
-        if simple := SIMPLE_UNIT.fullmatch(word):
+        simple = SIMPLE_UNIT.fullmatch(word)
+        if simple and "İ" not in word:  # whose lower case is a letter and a mark
             # Lower-casing is all that normalisation does to Latin letters and marks.
             letters, marks = simple.groups()
             letters = letters.lower().encode().decode("latin-1").translate(BYTE_LETTERS)
