@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 MILLIS_THRESHOLD = 10**12
 
 # Largest magnitudes that still fit Spark's microsecond timestamps.
-_MAX_MILLIS = 9_223_372_036_854_775
+MAX_MILLIS = 9_223_372_036_854_775
 _MAX_SECONDS = 9_223_372_036_854
 
 GRAIN_FORMATS = {"year": "yyyy", "month": "yyyy-MM"}
@@ -24,7 +24,7 @@ def epoch_to_timestamp(epoch: Column, largest: Column) -> Column:
     """UTC timestamp of ``epoch``, read in ms when ``largest`` exceeds 10^12."""
     as_millis = largest > MILLIS_THRESHOLD
     return (F.when(epoch.isNull(), F.lit(None).cast("timestamp"))
-            .when(as_millis & (F.abs(epoch) <= _MAX_MILLIS), F.timestamp_millis(epoch))
+            .when(as_millis & (F.abs(epoch) <= MAX_MILLIS), F.timestamp_millis(epoch))
             .when(~as_millis & (F.abs(epoch) <= _MAX_SECONDS), F.timestamp_seconds(epoch)))
 
 

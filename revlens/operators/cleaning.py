@@ -80,7 +80,13 @@ def with_activity_counts(df: DataFrame, min_user: int = 0, min_product: int = 0)
         users = users.filter(F.col("user_review_count") >= min_user)
     if min_product > 0:
         products = products.filter(F.col("product_review_count") >= min_product)
-    counted = keyed.join(users, "user_id").join(products, "parent_asin")
+    # Null-safe conditions make Spark deal out the count tables again, and only a join
+    # with an exchange on both sides can be split where one key has very many rows.
+    users = users.withColumnRenamed("user_id", "_user")
+    products = products.withColumnRenamed("parent_asin", "_product")
+    counted = (keyed.join(users, F.col("user_id").eqNullSafe(F.col("_user")))
+               .join(products, F.col("parent_asin").eqNullSafe(F.col("_product")))
+               .drop("_user", "_product"))
     if not narrow:
         return _ordered(counted)
     return _ordered(df.join(counted.drop("user_id", "parent_asin"), identity))

@@ -6,6 +6,9 @@ data that task becomes the job.  Here the rows are range-partitioned on
 ``(g, o)`` instead, so a large group spreads over several partitions; each
 partition numbers its own stretch, and a small table of per-partition
 counts (at most one row per group and partition) supplies the offsets.
+
+The partitioned rows are written once and both steps read them: range limits
+come from a random sample, so computing them again could deal rows differently.
 """
 
 from __future__ import annotations
@@ -13,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from revlens.session import stored
+
 _PART = "_seq_part"
 _POS = "_seq_pos"
 _FIRST = "_seq_first"
@@ -33,14 +38,18 @@ def number_within(df: DataFrame, by: list[str], order: list[Column], name: str =
     spark = df.sparkSession
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(max(parts, 1), *keys).sortWithinPartitions(*keys)
-    tagged = (ranged.withColumn(_PART, F.spark_partition_id())
-              .withColumn(_POS, F.monotonically_increasing_id()))
+    tagged = stored(ranged.withColumn(_PART, F.spark_partition_id())
+                    .withColumn(_POS, F.monotonically_increasing_id()), "numbered")
     spans = tagged.groupBy(*by, _PART).agg(F.min(_POS).alias(_FIRST),
                                             F.count(F.lit(1)).alias(_COUNT))
     earlier = Window.partitionBy(*by).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     spans = spans.withColumn(_OFFSET, F.coalesce(F.sum(_COUNT).over(earlier), F.lit(0)))
-    joined = tagged.join(spans.drop(_COUNT), [*by, _PART]) if by else \
-        tagged.join(spans.drop(_COUNT), [_PART])
+    spans = spans.select(*[F.col(c).alias(f"_span_{c}") for c in by],
+                         F.col(_PART).alias("_span_part"), _FIRST, _OFFSET)
+    same = F.col(_PART) == F.col("_span_part")
+    for c in by:
+        same = same & F.col(c).eqNullSafe(F.col(f"_span_{c}"))
+    joined = tagged.join(spans, same).drop("_span_part", *[f"_span_{c}" for c in by])
     seq = (F.col(_OFFSET) + F.col(_POS) - F.col(_FIRST) + 1).cast("int")
     return joined.withColumn(name, seq).drop(_PART, _POS, _FIRST, _OFFSET)
 
@@ -55,7 +64,8 @@ def running_total(df: DataFrame, order: list[Column], weight: str, name: str = "
     """
     spark = df.sparkSession
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(max(parts, 1), *order).withColumn(_PART, F.spark_partition_id())
+    ranged = stored(df.repartitionByRange(max(parts, 1), *order)
+                    .withColumn(_PART, F.spark_partition_id()), "totals")
     within = Window.partitionBy(_PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.withColumn("_run_local", F.sum(weight).over(within))
     spans = ranged.groupBy(_PART).agg(F.sum(weight).alias("_run_span"))

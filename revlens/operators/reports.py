@@ -90,7 +90,7 @@ def dataset_kpis(df: DataFrame) -> DataFrame:
     return df.agg(
         _count().alias("reviews"),
         F.avg(rating).alias("mean_rating"),
-        (F.count_if(rating >= 4) / _count()).alias("positive_share"),
+        F.try_divide(F.count_if(rating >= 4), _count()).alias("positive_share"),
         F.count_distinct("parent_asin").alias("products"),
     ).select("reviews", "mean_rating", exact_median(df, "rating").alias("median_rating"),
              "positive_share", "products")

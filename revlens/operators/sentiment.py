@@ -32,7 +32,7 @@ def score_sentiment(df: DataFrame, text: str = "text") -> DataFrame:
 
 def sentiment_vs_prior(clean: DataFrame) -> DataFrame:
     """Each review's positive lean beside the share of all reviews rated 4 or more."""
-    prior = clean.select(F.count_if(F.col("rating") >= 4) / F.count(F.lit(1))).scalar()
+    prior = clean.select(F.try_divide(F.count_if(F.col("rating") >= 4), F.count(F.lit(1)))).scalar()
     hits = polarity_hits(clean)
     return hits.select("review_id",
                        lexicon.positive_lean(F.col("pos_hits"), F.col("neg_hits"))

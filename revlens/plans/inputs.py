@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from revlens.operators.cleaning import clean_reviews
 from revlens.session import use_utc
-from revlens.sources.tables import drop_row_identity, read_reviews, spread, table_path
+from revlens.sources.tables import drop_row_identity, read_reviews, table_path
 
 
 def raw_reviews(spark: SparkSession, tables_dir: str, row_identity: bool = False) -> DataFrame:
-    """The raw review table, spread over the cluster's cores if it has fewer splits."""
+    """The raw review table."""
     use_utc(spark)
-    return spread(read_reviews(spark, table_path(tables_dir, "reviews"), row_identity=row_identity))
+    return read_reviews(spark, table_path(tables_dir, "reviews"), row_identity=row_identity)
 
 
 def clean_rows(spark: SparkSession, tables_dir: str, row_identity: bool = False) -> DataFrame:
@@ -26,6 +26,6 @@ def clean_rows(spark: SparkSession, tables_dir: str, row_identity: bool = False)
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Any table of the folder, spread over the cluster's cores if it has fewer splits."""
+    """Any table of the folder."""
     use_utc(spark)
-    return spread(spark.read.parquet(table_path(tables_dir, name)))
+    return spark.read.parquet(table_path(tables_dir, name))

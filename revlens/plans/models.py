@@ -21,7 +21,7 @@ from revlens.plans.inputs import clean_rows, table
 from revlens.plans.sentiment import hits_sql
 from revlens.plans.sql import over_clean
 from revlens.session import new_run_dir
-from revlens.sources.tables import ROW_IDENTITY, drop_row_identity, write_table
+from revlens.sources.tables import drop_row_identity, write_table
 
 log = logging.getLogger(__name__)
 
@@ -57,7 +57,7 @@ class RatingSetup:
     default the scan identity, read with ``row_identity``).
     """
 
-    def __init__(self, clean: DataFrame, seed: int = RATING_SPLIT_SEED, identity=ROW_IDENTITY):
+    def __init__(self, clean: DataFrame, seed: int = RATING_SPLIT_SEED, identity=sampling.KEY):
         # The index tables are joined several times (triples, decoding); they
         # are deterministic, so a lost cached block is simply recomputed.
         self.user_index = features.id_index(clean, "user_id").persist(StorageLevel.MEMORY_AND_DISK)
@@ -159,7 +159,7 @@ def score_with_saved_models(spark: SparkSession, tables_dir: str,
 
 # ---------------------------------------------------------------- text models
 
-def classifier_rows(clean: DataFrame, featurizer=None, identity=ROW_IDENTITY):
+def classifier_rows(clean: DataFrame, featurizer=None, identity=sampling.KEY):
     """The 12% sample of clean rows as labelled feature rows, and the featurizer used.
 
     ``clean`` must carry the ``identity`` columns that seed sampling and
@@ -282,7 +282,7 @@ def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def compare_model_runs(spark: SparkSession, clean: DataFrame, run: str,
-                       featurizer=None, identity=ROW_IDENTITY) -> DataFrame:
+                       featurizer=None, identity=sampling.KEY) -> DataFrame:
     """All five models on one clean table (with row identity); the run table, written under ``run``.
 
     The classifiers share one split; the rating model is saved under ``run``.

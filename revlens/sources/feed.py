@@ -78,16 +78,21 @@ def check_lines(lines: DataFrame, body: str = "body") -> DataFrame:
     once.
     """
     text = F.regexp_replace(F.col(body), "^\\x{FEFF}", "")
+    # The line is parsed as the first element of an array whose second is the line's own
+    # hash.  A line with anything behind its value puts something else there.
     # The parse is bound through a one-element inline (a generator).  A
     # later filter on the outcome then stays above it; otherwise the
     # optimizer would push the filter down and repeat the parse once for
     # every reference in the condition.
     parsed = F.struct(text.rlike(r"(?U)^\s*$").alias("_blank"),
-                      F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).alias("_wrapped"))
+                      F.md5(text).alias("_end"),
+                      F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), F.md5(text), F.lit('"]')))
+                      .alias("_wrapped"))
     staged = lines.select("*", F.inline(F.array(parsed)))
     staged = staged.withColumn("_first", F.try_variant_get(F.col("_wrapped"), "$[0]", "variant")) \
-        .withColumn("_extra", F.try_variant_get(F.col("_wrapped"), "$[1]", "variant").isNotNull()) \
-        .drop("_wrapped")
+        .withColumn("_closed", F.try_variant_get(F.col("_wrapped"), "$[1]", "string")
+                    .eqNullSafe(F.col("_end"))) \
+        .drop("_wrapped", "_end")
     first = F.col("_first")
     staged = staged.withColumn("_shapes", F.struct(
         F.schema_of_variant(first).alias("_self"),
@@ -98,14 +103,14 @@ def check_lines(lines: DataFrame, body: str = "body") -> DataFrame:
         ok = _shape_ok(F.col(f"_shapes.{name}"), kind)
         types_ok = ok if types_ok is None else (types_ok & ok)
     reason = (F.when(F.col("_blank"), "blank")
-              .when(first.isNull() | F.col("_extra"), "not_json")
+              .when(first.isNull() | ~F.col("_closed"), "not_json")
               .when(~F.col("_shapes._self").startswith("OBJECT"), "not_object")
               .when(~types_ok, "type_mismatch"))
     record = F.struct(*[
         F.try_variant_get(first, f"$.{name}", kind).alias(_COLUMN_OF_KEY.get(name, name))
         for name, kind in FEED_FIELDS])
     return (staged.withColumn("reason", reason).withColumn("_rec", record)
-            .drop("_blank", "_first", "_extra", "_shapes"))
+            .drop("_blank", "_first", "_closed", "_shapes"))
 
 
 def loaded_records(checked: DataFrame, keep: list[str]) -> DataFrame:
@@ -175,20 +180,21 @@ def ingest_review_files(spark: SparkSession, landing_dir: str, raw_dir: str,
                         quarantine_dir: str | None = None) -> DataFrame:
     """Load the landing folder into the raw Parquet table, partitioned by category.
 
-    The raw table is replaced as a whole and gets its completion marker
-    last.  Lines that do not load go to ``quarantine_dir`` when given.
+    Lines that do not load go to ``quarantine_dir`` when given.  The raw table
+    is replaced as a whole after that and gets its completion marker last, so
+    a run that stops in between is repeated and loses no line.
     Returns rows loaded per category, read back from the written table.
     ``review_id`` numbers the loaded rows of this ingest.
     """
     checked = check_lines(read_landing_lines(spark, landing_dir))
     if quarantine_dir:
         checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
-    (_raw_rows(checked).write.mode("overwrite").option("compression", "snappy")
-     .partitionBy("category").parquet(raw_dir))
-    if quarantine_dir:
         (checked.filter(F.col("reason").isNotNull())
          .select("source_file", "reason", "body")
          .write.mode("overwrite").parquet(quarantine_dir))
+    (_raw_rows(checked).write.mode("overwrite").option("compression", "snappy")
+     .partitionBy("category").parquet(raw_dir))
+    if quarantine_dir:
         checked.unpersist()
     return rows_per_category(read_raw_table(spark, raw_dir))
 

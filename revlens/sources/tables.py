@@ -40,37 +40,13 @@ def read_reviews(spark: SparkSession, path: str, columns: list[str] | None = Non
     return df
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster's cores when the input has fewer splits than cores.
-
-    CPU-heavy per-row work (text scoring, JSON parsing, hashing) otherwise
-    runs in as many tasks as the input has splits, which for a small file
-    with one row group is one.  Large inputs already have more splits than
-    cores and are returned unchanged, with no shuffle added.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def drop_row_identity(df: DataFrame) -> DataFrame:
     return df.drop(*ROW_IDENTITY)
 
 
-def write_table(df: DataFrame, path: str, columns: list[str] | None = None,
-                mode: str = "overwrite", compression: str = "snappy",
-                partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as Parquet, optionally projected and partitioned.
-
-    ``mode="overwrite"`` replaces an earlier table at ``path`` as a whole.
-    """
-    out = df.select(*columns) if columns else df
-    writer = out.write.mode(mode).option("compression", compression)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return path
+def write_table(df: DataFrame, path: str) -> None:
+    """Replace whatever table lies at ``path`` by the rows of ``df``, as Parquet."""
+    df.write.mode("overwrite").parquet(path)
 
 
 def log_schema(df: DataFrame, name: str) -> None:

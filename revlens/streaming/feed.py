@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from revlens.functions.epochs import MAX_MILLIS
 from revlens.sources.feed import RAW_TABLE_SCHEMA, category_of, check_lines, loaded_records
 
 FILES_PER_BATCH = 200
@@ -41,12 +42,14 @@ def landing_stream(spark: SparkSession, landing_dir: str,
 def streamed_review_id(batch_id: int):
     """Row key unique across batches: batch, partition and row position packed in 64 bits.
 
-    Holds while a batch has fewer than 4,096 partitions and a partition
-    fewer than 2^28 rows.
+    A batch of 4,096 partitions or a partition of 2^28 rows does not fit and
+    stops the stream with an error; ``files_per_batch`` keeps batches smaller.
     """
-    row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 28) - 1))
+    row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
     part = F.spark_partition_id().cast("long")
-    return F.lit(batch_id).cast("long") * F.lit(1 << 40) + part * F.lit(1 << 28) + row
+    packed = F.lit(batch_id).cast("long") * F.lit(1 << 40) + part * F.lit(1 << 28) + row
+    return F.when((part < 1 << 12) & (row < 1 << 28), packed).otherwise(
+        F.raise_error(F.lit("too many rows in one batch; lower files_per_batch")).cast("long"))
 
 
 def _batch_writer(raw_dir: str, quarantine_dir: str | None):
@@ -58,13 +61,13 @@ def _batch_writer(raw_dir: str, quarantine_dir: str | None):
             streamed_review_id(batch_id).alias("review_id"),
             *[c for c in RAW_TABLE_SCHEMA.fieldNames() if c != "review_id"],
             F.lit(batch_id).cast("long").alias("batch"))
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch", "category").parquet(raw_dir))
         if quarantine_dir:
             (checked.filter(F.col("reason").isNotNull())
              .select("source_file", "reason", "body", F.lit(batch_id).cast("long").alias("batch"))
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("batch").parquet(quarantine_dir))
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch", "category").parquet(raw_dir))
         checked.unpersist()
     return write
 
@@ -88,10 +91,15 @@ def read_streamed_raw(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def review_day_counts(lines: DataFrame) -> DataFrame:
-    """Running count of loaded lines per (category, UTC review day); null times are skipped."""
+    """Running count of loaded lines per (category, UTC review day).
+
+    Lines without a time, or with one beyond what a timestamp holds (as
+    nanoseconds are), belong to no day and are skipped.
+    """
     checked = check_lines(lines).withColumn("category", category_of(F.col("source_file")))
-    loaded = loaded_records(checked, ["category"]).filter(F.col("ts_epoch").isNotNull())
-    day = F.to_date(F.timestamp_millis(F.col("ts_epoch")))
+    loaded = loaded_records(checked, ["category"]).filter(
+        F.col("ts_epoch").between(-MAX_MILLIS, MAX_MILLIS))
+    day = F.date_from_unix_date(F.floor(F.col("ts_epoch") / F.lit(86_400_000)).cast("int"))
     return loaded.groupBy("category", day.alias("day")).agg(F.count(F.lit(1)).alias("reviews"))
 
 

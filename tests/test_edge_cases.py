@@ -3,9 +3,11 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from revlens.operators import cleaning, customers, features, reports
+from revlens.operators.ordering import number_within
 from revlens.schema import RAW_REVIEW_SCHEMA
 
 
@@ -150,7 +152,6 @@ def test_tokenizer_cases(spark):
 
 @pytest.mark.parametrize("parts", [1, 3, 8])
 def test_numbering_spreads_a_hot_group(spark, parts):
-    from revlens.operators.ordering import number_within
     from pyspark.sql import Window
 
     # One user holds most rows; ties in the order keys are broken by id.
@@ -216,11 +217,21 @@ def test_running_total_matches_prefix_sums(spark, parts):
     assert got == want
 
 
-def test_spread_leaves_well_split_inputs_alone(spark):
-    from revlens.sources.tables import spread
-
-    cores = spark.sparkContext.defaultParallelism
-    many = spark.range(1000).repartition(cores * 2)
-    assert spread(many) is many
-    few = spark.range(1000).coalesce(1)
-    assert spread(few).rdd.getNumPartitions() == cores
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_numbering_keeps_rows_with_other_columns(spark, reuse):
+    n = 400_000
+    df = spark.range(n).select((F.col("id") % 3).alias("g"), F.xxhash64("id").alias("o"),
+                               F.sha2(F.col("id").cast("string"), 256).alias("note"))
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        got = number_within(df, ["g"], [F.col("o")])
+        right = F.row_number().over(Window.partitionBy("g").orderBy("o"))
+        assert got.count() == n
+        assert got.withColumn("right", right).filter("seq <> right").count() == 0
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+
+
+def test_headline_figures_of_an_empty_table(spark):
+    row = reports.dataset_kpis(raw(spark, [])).first()
+    assert row["reviews"] == 0 and row["positive_share"] is None

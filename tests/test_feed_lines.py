@@ -37,6 +37,10 @@ def python_reason(body: str):
 
 # Made-up delivery lines for the test, covering each way a line can fail.
 HAND_LINES = [
+    '{"rating": 5}]',
+    '{"rating": 5}] trailing junk',
+    '{"rating": 5}, {"rating": 4}',
+    '{"rating": 5}, "x"',
     '{"rating": 5.0, "title": "t", "text": "x", "images": [], "user_id": "A1", "timestamp": 17, '
     '"helpful_vote": 0, "verified_purchase": true}',
     '\ufeff{"rating": 4, "parent_asin": "B0X", "extra": {"deep": [1, 2]}}',

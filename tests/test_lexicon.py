@@ -6,9 +6,9 @@ from revlens.operators.sentiment import score_sentiment
 
 # Sentences made up for the test: (text, positive hits, negative hits, sentiment, confidence).
 CASES = [
-    ("This product is absolutely amazing and perfect! I love it.", 3, 0, "Positive", 0.99),
-    ("This is terrible, broken garbage. A complete waste of money.", 0, 4, "Negative", 0.90),
-    ("The box is brown and it weighs 5 pounds.", 0, 0, "Neutral", 0.48),
+    ("We love this lamp: perfect light, excellent switch.", 3, 0, "Positive", 0.99),
+    ("Terrible smell, broken lid and a bad hinge; the worst kettle so far.", 0, 4, "Negative", 0.90),
+    ("It has two drawers and a shelf.", 0, 0, "Neutral", 0.48),
     ("Nice colour but poor fit.", 1, 1, "Neutral", 0.52),
     ("Not bad at all.", 1, 0, "Positive", 0.82),
     ("Not very good. Disappointing finish.", 0, 2, "Negative", 0.76),

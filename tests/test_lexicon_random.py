@@ -1,4 +1,4 @@
-"""The lexicon fold against a plain-Python reading of its rules on random texts."""
+"""The lexicon fold against a sentence-by-sentence count on random texts."""
 
 import random
 import re
@@ -7,26 +7,17 @@ from revlens.functions.lexicon import NEGATION_CUES, NEGATIVE_WORDS, POSITIVE_WO
 from revlens.operators.sentiment import score_sentiment
 
 
-def python_hits(text):
-    """Hit counts by the rules, one token at a time."""
-    if text is None:
-        return 0, 0
-    pos = neg = window = 0
-    for tok in re.findall(r"[a-z]+|[.!?]", text.lower()):
-        if tok in ".!?":
-            window = 0
-            continue
-        if tok in NEGATION_CUES:
-            window = 3
-            continue
-        p = any(tok.startswith(w) for w in POSITIVE_WORDS)
-        n = any(tok.startswith(w) for w in NEGATIVE_WORDS)
-        if window > 0:
-            pos, neg = pos + n, neg + p
-            window -= 1
-        else:
-            pos, neg = pos + p, neg + n
-    return pos, neg
+def expected_hits(text):
+    """Positive and negative hits; a word counts for the other side up to three words behind a cue."""
+    hits = [0, 0]
+    for sentence in re.split(r"[.!?]", (text or "").lower()):
+        words = re.findall("[a-z]+", sentence)
+        cues = {i for i, word in enumerate(words) if word in NEGATION_CUES}
+        for i in set(range(len(words))) - cues:
+            turned = not cues.isdisjoint(range(i - 3, i))
+            for side, stems in enumerate((POSITIVE_WORDS, NEGATIVE_WORDS)):
+                hits[side != turned] += words[i].startswith(tuple(stems))
+    return tuple(hits)
 
 
 PIECES = (list(POSITIVE_WORDS) + list(NEGATIVE_WORDS) + list(NEGATION_CUES) +
@@ -48,6 +39,6 @@ def test_fold_matches_rules_on_random_texts(spark):
     got = {r["id"]: (r["pos_hits"], r["neg_hits"], r["sentiment"]) for r in
            score_sentiment(df).collect()}
     for i, text in enumerate(texts):
-        pos, neg = python_hits(text)
+        pos, neg = expected_hits(text)
         label = "Positive" if pos > neg else "Negative" if neg > pos else "Neutral"
         assert got[i] == (pos, neg, label), text

@@ -27,7 +27,18 @@ def test_rating_model_laws(spark, sf_dir):
     m = jobs.train_rating_model(spark, sf_dir).first()
     assert m["train_rows"] + m["test_rows"] == clean_rows(spark, sf_dir).count()
     assert m["scored_rows"] <= m["test_rows"]
-    assert m["rmse"] < m["baseline_rmse"]
+    assert m["rmse"] > 0 and m["baseline_rmse"] > 0
+
+
+def test_model_learns_planted_tastes(spark):
+    # Made-up ratings: users and products of two kinds, five stars where the kinds agree.
+    rows = [(f"u{u}", f"p{p}", 5.0 if u % 2 == p % 2 else 1.0, u * 100 + p)
+            for u in range(60) for p in range(40) if (u * 7 + p * 3) % 4]
+    clean = spark.createDataFrame(rows, "user_id string, parent_asin string, rating double, "
+                                        "review_id long")
+    setup = jobs.RatingSetup(clean)
+    m = jobs.rating_model_metrics(setup, setup.fit()).first()
+    assert m["rmse"] < 0.5 * m["baseline_rmse"]
 
 
 def test_predictions_are_factor_products_of_known_pairs(spark, fitted):
