@@ -28,8 +28,6 @@ MIN_DOC_FREQ = 5
 POSITIVE_FROM = 4.0
 STOP_WORD_LOCALE = "en_US"
 
-_SPARSE_JSON = "struct<v:struct<type:tinyint,size:int,indices:array<int>,values:array<double>>>"
-
 
 def label_positive(df: DataFrame, threshold: float = POSITIVE_FROM) -> DataFrame:
     """``label`` = 1.0 when rating >= threshold, else 0.0."""
@@ -110,7 +108,7 @@ def hashing(tokens: str = "tokens", out: str = "raw_features",
 def sparse_entries(df: DataFrame, vector: str, index: str = "slot",
                    value: str = "value") -> DataFrame:
     """One row per stored entry of a sparse vector column, read inside the JVM."""
-    parsed = F.from_json(F.to_json(F.struct(F.col(vector).alias("v"))), _SPARSE_JSON)["v"]
+    parsed = F.unwrap_udt(F.col(vector))
     rest = [c for c in df.columns if c != vector]
     entries = df.select(*rest, F.explode(F.arrays_zip(parsed["indices"].alias("i"),
                                                       parsed["values"].alias("x"))).alias("_e"))
@@ -150,7 +148,10 @@ def tfidf_weights(term_counts: DataFrame, documents=None,
 
 def assembled_entries(weights: DataFrame, indexed: DataFrame, num_features: int = NUM_FEATURES,
                       key: str = "review_id") -> DataFrame:
-    """Long form of [tf-idf weights, user idx, product idx]: (key, position, value), non-zero only."""
+    """Long form of [tf-idf weights, user idx, product idx]: (key, position, value), non-zero only.
+
+    ``weights`` and ``indexed`` describe the same rows.
+    """
     ids = indexed.select(key, "user_idx", "product_idx")
     tail = ids.select(key, F.explode(F.array(
         F.struct(F.lit(num_features).alias("position"),
@@ -158,8 +159,7 @@ def assembled_entries(weights: DataFrame, indexed: DataFrame, num_features: int
         F.struct(F.lit(num_features + 1).alias("position"),
                  F.col("product_idx").cast("double").alias("value")))).alias("_p"))
     tail = tail.select(key, "_p.position", "_p.value").filter(F.col("value") != 0)
-    head = weights.join(ids.select(key).distinct(), key, "left_semi").select(
-        key, F.col("slot").alias("position"), F.col("weight").alias("value"))
+    head = weights.select(key, F.col("slot").alias("position"), F.col("weight").alias("value"))
     return head.unionByName(tail)
 
 

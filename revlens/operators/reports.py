@@ -141,6 +141,22 @@ def review_volume(df: DataFrame, grain: str = "year", since: str = VOLUME_SINCE)
             .agg(_count().alias("reviews")))
 
 
+def category_rating_trend(df: DataFrame, since: str = VOLUME_SINCE) -> DataFrame:
+    """Reviews and mean rating per category and month, over the months of ``review_volume``."""
+    timed = with_review_time(df.select("category", "rating", "ts_epoch"))
+    return (timed.filter(F.col("review_time") >= F.lit(since).cast("timestamp"))
+            .groupBy("category", period_label(F.col("review_time"), "month").alias("month"))
+            .agg(_count().alias("reviews"), F.avg(F.col("rating").cast("double")).alias("mean_rating")))
+
+
+def product_summary(df: DataFrame) -> DataFrame:
+    """Per product: reviews, mean rating, distinct reviewers and share of verified purchases."""
+    return df.groupBy("parent_asin").agg(
+        _count().alias("reviews"), F.avg(F.col("rating").cast("double")).alias("mean_rating"),
+        F.count_distinct("user_id").alias("reviewers"),
+        (F.count_if("verified_purchase") / _count()).alias("verified_share"))
+
+
 def verified_breakdown(df: DataFrame) -> DataFrame:
     """Reviews from verified and unverified purchases."""
     return (df.groupBy("verified_purchase").agg(_count().alias("reviews"))

@@ -38,11 +38,12 @@ def remove_stop_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _term_counts(clean: DataFrame) -> DataFrame:
-    return features.hashed_term_counts(features.tokenize(clean.select("review_id", "text")))
+    tokens = features.tokenize(clean.select("review_id", "text"))
+    return features.hashed_term_counts(features.remove_stop_words(tokens), tokens="filtered")
 
 
 def hashed_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Long form of hashed term counts (10,000 slots) of every clean review."""
+    """Hashed term counts (10,000 slots) of every clean review, without stop words, in long form."""
     return _term_counts(clean_rows(spark, tables_dir))
 
 

@@ -25,6 +25,11 @@ def quarantine_feed_lines(spark: SparkSession, tables_dir: str,
     return spark.read.parquet(path)
 
 
+def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines that do not load per category, arrival day and reason, beside the lines delivered."""
+    return feed.quarantine_summary(table(spark, tables_dir, "review_feed"))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 # Common table expressions ``lines`` and ``checked``: every .jsonl feed line
@@ -78,3 +83,15 @@ QUARANTINED_FEED_LINES_SQL = f"""
 WITH {CHECKED_FEED_LINES.strip()}
 SELECT line_id, source_file, line_no, reason, body FROM checked WHERE reason IS NOT NULL
 """
+
+QUARANTINED_PER_DAY_SQL = f"""
+WITH {CHECKED_FEED_LINES.strip()},
+placed AS (
+  SELECT c.reason, regexp_extract(c.source_file, '([^/]+)\\.jsonl$', 1) AS category,
+         f.received_at::DATE AS day
+  FROM checked c JOIN review_feed f ON f.line_id = c.line_id)
+SELECT p.category, p.day, p.reason, count(*) AS lines, any_value(d.n) AS delivered_lines
+FROM placed p JOIN (SELECT category, day, count(*) AS n FROM placed GROUP BY ALL) d
+  ON d.category = p.category AND d.day = p.day
+WHERE p.reason IS NOT NULL GROUP BY p.category, p.day, p.reason
+"""

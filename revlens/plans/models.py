@@ -94,6 +94,27 @@ def rating_model_metrics(setup: RatingSetup, model: RatingModel) -> DataFrame:
              "scored_rows", "rmse", "baseline_rmse")
 
 
+def rating_bias_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out error of the mean rating plus product and user biases, on the model's own split.
+
+    One row: train_rows, test_rows, scored_rows, rmse, mean_rmse.
+    """
+    setup = _rating_setup(spark, tables_dir)
+    rating = F.col("rating").cast("double")
+    mean = F.lit(setup.train.agg(F.avg(rating)).first()[0])
+    products = setup.train.groupBy("product_idx").agg((F.avg(rating) - mean).alias("product_bias"))
+    users = (setup.train.join(products, "product_idx").groupBy("user_idx")
+             .agg(F.avg(rating - mean - F.col("product_bias")).alias("user_bias")))
+    off = rating - mean
+    error = off - F.col("product_bias") - F.col("user_bias")
+    scored = setup.test.join(products, "product_idx").join(users, "user_idx")
+    return scored.agg(F.count(F.lit(1)).alias("scored_rows"), F.sqrt(F.avg(error * error)).alias("rmse"),
+                      F.sqrt(F.avg(off * off)).alias("mean_rmse")).select(
+        setup.train.select(F.count(F.lit(1))).scalar().alias("train_rows"),
+        setup.test.select(F.count(F.lit(1))).scalar().alias("test_rows"),
+        "scored_rows", "rmse", "mean_rmse")
+
+
 ALS_PARAMS = {"rank": RANK, "regParam": REG_PARAM, "maxIter": MAX_ITER}
 
 

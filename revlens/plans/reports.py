@@ -130,6 +130,16 @@ def approx_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_top_products(raw_reviews(spark, tables_dir))
 
 
+def category_rating_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean reviews and their mean rating per category and month from 2005 on."""
+    return reports.category_rating_trend(clean_rows(spark, tables_dir))
+
+
+def product_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product: clean reviews, mean rating, reviewers and share of verified purchases."""
+    return reports.product_summary(clean_rows(spark, tables_dir))
+
+
 def business_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The business page in one long table: (panel, item, position, value).
 
@@ -299,3 +309,18 @@ SELECT review_id, ts_epoch, review_time,
        strftime(review_time, '%Y-%m') AS month
 FROM timed
 """
+
+PRODUCT_SUMMARY_SQL = over_clean("""
+SELECT parent_asin, count(*) AS reviews, avg(rating::DOUBLE) AS mean_rating,
+       count(DISTINCT user_id) AS reviewers,
+       count(*) FILTER (WHERE verified_purchase) / count(*)::DOUBLE AS verified_share
+FROM clean GROUP BY parent_asin
+""")
+
+CATEGORY_MONTHS_SQL = over_clean("""
+SELECT category, strftime(review_time, '%Y-%m') AS month, count(*) AS reviews,
+       avg(rating::DOUBLE) AS mean_rating
+FROM (SELECT *, make_timestamp(ts_epoch * CASE WHEN (SELECT max(ts_epoch) FROM clean) > 1000000000000
+                                               THEN 1000 ELSE 1000000 END) AS review_time FROM clean)
+WHERE review_time >= TIMESTAMP '2005-01-01' GROUP BY 1, 2
+""")

@@ -20,7 +20,7 @@ after a first value (a second object, stray text) fail as it should.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -134,6 +134,18 @@ def quarantine_lines(feed: DataFrame) -> DataFrame:
             .select("line_id", "source_file", "line_no", "reason", "body"))
 
 
+def quarantine_summary(feed: DataFrame) -> DataFrame:
+    """Quarantined lines per category, UTC arrival day and reason, beside all lines delivered."""
+    lines = feed.filter(F.col("source_file").endswith(".jsonl"))
+    day = F.date_from_unix_date(F.floor(F.unix_micros("received_at") / 86_400_000_000).cast("int"))
+    counts = (check_lines(lines).groupBy(category_of(F.col("source_file")).alias("category"),
+                                         day.alias("day"), "reason")
+              .agg(F.count(F.lit(1)).alias("lines")))
+    # A category's day has a handful of reasons, so the window holds few rows.
+    delivered = F.sum("lines").over(Window.partitionBy("category", "day"))
+    return counts.withColumn("delivered_lines", delivered).filter(F.col("reason").isNotNull())
+
+
 def read_landing_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Lines of every ``*.jsonl`` file under ``landing_dir`` (``.jsonl.part`` is skipped)."""
     return (spark.read.option("lineSep", "\n").option("pathGlobFilter", "*.jsonl")

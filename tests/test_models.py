@@ -30,6 +30,14 @@ def test_rating_model_laws(spark, sf_dir):
     assert m["rmse"] > 0 and m["baseline_rmse"] > 0
 
 
+def test_bias_baseline_scores_the_models_rows(spark, sf_dir):
+    biases = jobs.rating_bias_baseline(spark, sf_dir).first()
+    model = jobs.train_rating_model(spark, sf_dir).first()
+    for name in ("train_rows", "test_rows", "scored_rows"):
+        assert biases[name] == model[name]
+    assert biases["mean_rmse"] == pytest.approx(model["baseline_rmse"])
+
+
 def test_model_learns_planted_tastes(spark):
     # Made-up ratings: users and products of two kinds, five stars where the kinds agree.
     rows = [(f"u{u}", f"p{p}", 5.0 if u % 2 == p % 2 else 1.0, u * 100 + p)

@@ -24,6 +24,8 @@ CASES = [
     (jobs.length_histogram, jobs.LENGTH_BINS_SQL),
     (jobs.rating_by_verified, jobs.MEAN_RATING_BY_PURCHASE_SQL),
     (jobs.rating_verified_crosstab, jobs.RATING_PURCHASE_COUNTS_SQL),
+    (jobs.category_rating_trend, jobs.CATEGORY_MONTHS_SQL),
+    (jobs.product_summary, jobs.PRODUCT_SUMMARY_SQL),
     (jobs.review_time_periods, jobs.RAW_REVIEW_PERIODS_SQL),
 ]
 
