@@ -14,11 +14,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def rmse(predictions: DataFrame, label: str = "rating", prediction: str = "prediction") -> DataFrame:
-    """(rows, rmse) over rows with a non-null prediction."""
+def rmse(predictions: DataFrame, label: str = "rating", prediction: str = "prediction",
+         copies: str | None = None) -> DataFrame:
+    """(rows, rmse) over rows with a non-null prediction.
+
+    ``copies`` names a column that says how many rows each row stands for.
+    """
     scored = predictions.filter(F.col(prediction).isNotNull())
     err = F.col(label).cast("double") - F.col(prediction).cast("double")
-    return scored.agg(F.count(F.lit(1)).alias("rows"), F.sqrt(F.avg(err * err)).alias("rmse"))
+    if copies is None:
+        return scored.agg(F.count(F.lit(1)).alias("rows"), F.sqrt(F.avg(err * err)).alias("rmse"))
+    rows = F.sum(copies)
+    return scored.agg(F.coalesce(rows, F.lit(0)).alias("rows"),
+                      F.sqrt(F.sum(err * err * F.col(copies)) / rows).alias("rmse"))
 
 
 def classification_metrics(predictions: DataFrame, label: str = "label",

@@ -1,8 +1,6 @@
 """Dataset reports: rating mix, volume over time, purchases, votes, lengths, top products.
 
-Shares use a scalar subquery for the table total, so the total is computed
-once and broadcast as a single value; no unpartitioned window and no join
-is needed.  Every grouping is a hash aggregate with a map-side partial step.
+Shares sum the grouped counts, so the table is read once.  Every grouping is a hash aggregate with a map-side partial step.
 """
 
 from __future__ import annotations
@@ -32,12 +30,13 @@ def row_total(df: DataFrame) -> Column:
 def rating_distribution(df: DataFrame, rating_type: str | None = None) -> DataFrame:
     """Rows per distinct rating (null is its own group) with star label and percent share."""
     grouped = df.groupBy("rating").agg(_count().alias("reviews"))
+    total = F.sum("reviews").over(Window.partitionBy())  # over one row per rating
     rating = F.col("rating").cast(rating_type) if rating_type else F.col("rating")
     return grouped.select(
         rating.alias("rating"),
         star_label(F.col("rating")).alias("star"),
         F.col("reviews"),
-        F.bround(F.col("reviews") * 100.0 / row_total(df), 1).alias("percent"))
+        F.bround(F.col("reviews") * 100.0 / total, 1).alias("percent"))
 
 
 def power_users(df: DataFrame, more_than: int = POWER_USER_MIN) -> DataFrame:
@@ -85,15 +84,19 @@ def exact_median(df: DataFrame, column: str) -> Column:
 
 
 def dataset_kpis(df: DataFrame) -> DataFrame:
-    """One row: reviews, mean and exact median rating, share at 4+ stars, distinct products."""
+    """One row: reviews, mean and exact median rating, share at 4+ stars, distinct products.
+
+    ``median`` keeps a count per distinct value, and ratings have few.  Use
+    ``exact_median`` for columns with many values.
+    """
     rating = F.col("rating").cast("double")
     return df.agg(
         _count().alias("reviews"),
         F.avg(rating).alias("mean_rating"),
+        F.median(rating).alias("median_rating"),
         F.try_divide(F.count_if(rating >= 4), _count()).alias("positive_share"),
         F.count_distinct("parent_asin").alias("products"),
-    ).select("reviews", "mean_rating", exact_median(df, "rating").alias("median_rating"),
-             "positive_share", "products")
+    )
 
 
 def with_review_time(df: DataFrame, by: str | None = None, name: str = "review_time",

@@ -2,57 +2,74 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.operators import customers
 from revlens.plans.inputs import clean_rows, table
 from revlens.plans.sql import over_clean
+from revlens.session import new_run_dir, stored
+from revlens.sources.tables import write_table
 
 
 def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table(spark, tables_dir, "profile_requests")
 
 
+def _reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The columns of clean reviews that customer views use."""
+    return clean_rows(spark, tables_dir, ["user_id", "parent_asin", "rating", "ts_epoch"])
+
+
 def user_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each lookup request's clean reviews (product, rating, time); blank refs match nothing."""
-    return customers.user_reviews(clean_rows(spark, tables_dir), _requests(spark, tables_dir))
+    return customers.user_reviews(_reviews(spark, tables_dir), _requests(spark, tables_dir))
 
 
 def user_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per user: clean reviews, mean rating (2 places) and distinct products."""
-    return customers.user_summary(clean_rows(spark, tables_dir))
+    return customers.user_summary(_reviews(spark, tables_dir))
 
 
 def user_rating_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per user and rating: reviews and share of the user's reviews."""
-    return customers.user_rating_distribution(clean_rows(spark, tables_dir))
+    return customers.user_rating_distribution(_reviews(spark, tables_dir))
 
 
 def user_monthly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per user and UTC month: reviews and mean rating (epoch unit per user)."""
-    return customers.user_monthly_activity(clean_rows(spark, tables_dir))
+    return customers.user_monthly_activity(_reviews(spark, tables_dir))
 
 
 def user_top_products(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """Every user's k best-rated products, one entry per product."""
-    return customers.user_top_products(clean_rows(spark, tables_dir), k=k)
+    return customers.user_top_products(_reviews(spark, tables_dir), k=k)
 
 
-def top_products_for_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each accepted lookup request answered with up to k best-rated products."""
-    return customers.top_products_for_requests(clean_rows(spark, tables_dir),
-                                               _requests(spark, tables_dir))
+def top_products_for_requests(spark: SparkSession, tables_dir: str,
+                              out_dir: str | None = None) -> DataFrame:
+    """Each accepted lookup request answered with up to k best-rated products.
+
+    The outcome of every request, refused ones included, is recorded in the
+    table ``outcomes`` of the run's folder.
+    """
+    run = out_dir or new_run_dir(spark, "product-lookups")
+    clean = stored(_reviews(spark, tables_dir), "lookup-reviews")
+    requests = _requests(spark, tables_dir)
+    write_table(customers.request_outcomes(clean, requests), os.path.join(run, "outcomes"))
+    return customers.top_products_for_requests(clean, requests)
 
 
 def request_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each lookup request's outcome: answered, rejected or not_found."""
-    return customers.request_outcomes(clean_rows(spark, tables_dir), _requests(spark, tables_dir))
+    return customers.request_outcomes(_reviews(spark, tables_dir), _requests(spark, tables_dir))
 
 
 def user_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every user's timed clean reviews numbered by time, product and rating."""
-    return customers.user_timeline(clean_rows(spark, tables_dir))
+    return customers.user_timeline(_reviews(spark, tables_dir))
 
 
 def customer_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,10 +81,9 @@ def customer_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     products) and ``timeline`` (reviews in time order).  Columns: request_id,
     user_id, section, item, position, reviews, value.
     """
-    clean = clean_rows(spark, tables_dir)
     requests = customers.classify_requests(_requests(spark, tables_dir)).filter("accepted")
     asked = requests.select("request_id", "user_id", "k")
-    mine = customers.for_users(clean, asked)
+    mine = stored(customers.for_users(_reviews(spark, tables_dir), asked), "profile-reviews")
 
     def section(name, df, item, position, reviews, value):
         return asked.join(df, "user_id").select(

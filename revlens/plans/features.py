@@ -22,7 +22,7 @@ def label_positive(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def index_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dense 0-based user and product indices, most rows first, ties by id."""
-    return features.index_ids(clean_rows(spark, tables_dir))
+    return features.index_ids(clean_rows(spark, tables_dir, ["user_id", "parent_asin"]))
 
 
 def tokenize_text(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revlens.operators.cleaning import clean_reviews
+from revlens.operators.cleaning import KEY_COLUMNS, clean_reviews
 from revlens.session import use_utc
 from revlens.sources.tables import drop_row_identity, read_reviews, table_path
 
@@ -15,12 +15,19 @@ def raw_reviews(spark: SparkSession, tables_dir: str, row_identity: bool = False
     return read_reviews(spark, table_path(tables_dir, "reviews"), row_identity=row_identity)
 
 
-def clean_rows(spark: SparkSession, tables_dir: str, row_identity: bool = False) -> DataFrame:
+def clean_rows(spark: SparkSession, tables_dir: str, columns: list[str] | None = None,
+               row_identity: bool = False) -> DataFrame:
     """Clean reviews computed from the raw table (lazily; nothing is written).
 
-    The scan identity is always read, since cleaning joins on it; it is
-    kept in the result only when ``row_identity`` is set.
+    With ``columns`` only those are kept.  Such narrow rows, which should not
+    include the text, are joined to the activity counts themselves.  Whole rows
+    are joined through their scan identity, which stays in the result only when
+    ``row_identity`` is set.
     """
+    if columns is not None:
+        needed = [*KEY_COLUMNS, "rating", *columns]
+        raw = raw_reviews(spark, tables_dir)
+        return clean_reviews(raw.select(*dict.fromkeys(needed))).select(*columns)
     clean = clean_reviews(raw_reviews(spark, tables_dir, row_identity=True))
     return clean if row_identity else drop_row_identity(clean)
 

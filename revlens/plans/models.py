@@ -12,7 +12,7 @@ import logging
 import os
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revlens.operators import classifiers, clustering, evaluation, features, sampling, sentiment
@@ -20,8 +20,8 @@ from revlens.operators.recommender import MAX_ITER, RANK, REG_PARAM, RatingModel
 from revlens.plans.inputs import clean_rows, table
 from revlens.plans.sentiment import hits_sql
 from revlens.plans.sql import over_clean
-from revlens.session import new_run_dir
-from revlens.sources.tables import drop_row_identity, write_table
+from revlens.session import new_run_dir, stored
+from revlens.sources.tables import ROW_IDENTITY, drop_row_identity, write_table
 
 log = logging.getLogger(__name__)
 
@@ -76,7 +76,9 @@ class RatingSetup:
 
 
 def _rating_setup(spark: SparkSession, tables_dir: str) -> RatingSetup:
-    return RatingSetup(clean_rows(spark, tables_dir, row_identity=True))
+    clean = clean_rows(spark, tables_dir, row_identity=True)
+    return RatingSetup(stored(clean.select("review_id", "user_id", "parent_asin", "rating",
+                                           *ROW_IDENTITY), "rating-rows"))
 
 
 def rating_model_metrics(setup: RatingSetup, model: RatingModel) -> DataFrame:
@@ -194,41 +196,47 @@ def classifier_rows(clean: DataFrame, featurizer=None, identity=sampling.KEY):
 
 
 def _sampled_rows(spark: SparkSession, tables_dir: str):
-    return classifier_rows(clean_rows(spark, tables_dir, row_identity=True))
+    return classifier_rows(stored(clean_rows(spark, tables_dir, row_identity=True), "text-rows"))
 
 
-def _split(rows: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
-    """Training and test rows, cached for iterative fits, at most one partition per core."""
-    train, test = sampling.train_test_split(rows, 0.8, seed, identity=["_identity"])
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return (train.coalesce(cores).persist(StorageLevel.MEMORY_AND_DISK),
-            test.coalesce(cores).persist(StorageLevel.MEMORY_AND_DISK))
+def _split(rows: DataFrame, seed: int, vector: str) -> tuple[DataFrame, DataFrame]:
+    """Training and test rows with one feature vector, cached for iterative fits."""
+    parts = sampling.train_test_split(rows.select("review_id", "label", vector, "_identity"),
+                                      0.8, seed, identity=["_identity"])
+    train, test = [part.drop("_identity").persist(StorageLevel.MEMORY_AND_DISK) for part in parts]
+    return train, test
 
 
-def _train_one(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    rows, _ = _sampled_rows(spark, tables_dir)
-    train, test = _split(rows, CLASSIFIER_SPLIT_SEED)
+def _train_one(spark: SparkSession, tables_dir: str, name: str, out_dir: str | None) -> DataFrame:
+    """Fit one classifier, save it beside its feature transformer, return held-out predictions."""
+    rows, featurizer = _sampled_rows(spark, tables_dir)
+    train, test = _split(rows, CLASSIFIER_SPLIT_SEED, "tfidf_features")
     model = classifiers.ESTIMATORS[name]().fit(train)
-    run = new_run_dir(spark, name)
+    run = out_dir or new_run_dir(spark, name)
+    featurizer.save(os.path.join(run, "feature_model"))
+    model.save(os.path.join(run, name))
     out = _materialize(classifiers.predictions_of(model, test), run, "predictions")
     train.unpersist()
     test.unpersist()
     return out
 
 
-def train_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
+def train_logistic(spark: SparkSession, tables_dir: str,
+                   out_dir: str | None = None) -> DataFrame:
     """Held-out predictions of multinomial logistic regression on TF-IDF."""
-    return _train_one(spark, tables_dir, "logistic_regression")
+    return _train_one(spark, tables_dir, "logistic_regression", out_dir)
 
 
-def train_random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def train_random_forest(spark: SparkSession, tables_dir: str,
+                        out_dir: str | None = None) -> DataFrame:
     """Held-out predictions of a 40-tree random forest on TF-IDF."""
-    return _train_one(spark, tables_dir, "random_forest")
+    return _train_one(spark, tables_dir, "random_forest", out_dir)
 
 
-def train_naive_bayes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def train_naive_bayes(spark: SparkSession, tables_dir: str,
+                      out_dir: str | None = None) -> DataFrame:
     """Held-out predictions of multinomial naive Bayes on TF-IDF."""
-    return _train_one(spark, tables_dir, "naive_bayes")
+    return _train_one(spark, tables_dir, "naive_bayes", out_dir)
 
 
 def _has_rows(df: DataFrame) -> bool:
@@ -236,11 +244,11 @@ def _has_rows(df: DataFrame) -> bool:
 
 
 def _classifier_runs(spark, rows, run_dir):
-    """Fit all three classifiers on one split; return (metrics rows, run records).
+    """Fit and save all three classifiers on one split; return (metrics rows, run records).
 
     With no training or no test rows nothing is fitted and nothing is recorded.
     """
-    train, test = _split(rows, CLASSIFIER_SPLIT_SEED)
+    train, test = _split(rows, CLASSIFIER_SPLIT_SEED, "tfidf_features")
     metric_parts, records = [], []
     if not (_has_rows(train) and _has_rows(test)):
         log.warning("classifiers skipped: the sample has no training or no test rows")
@@ -249,6 +257,7 @@ def _classifier_runs(spark, rows, run_dir):
         return metric_parts, records
     for name, build in classifiers.ESTIMATORS.items():
         model = build().fit(train)
+        model.save(os.path.join(run_dir, name))
         preds = _materialize(classifiers.predictions_of(model, test), run_dir, f"pred_{name}")
         m = evaluation.classification_metrics(preds).first()
         metric_parts.append((name, int(m["rows"]), float(m["accuracy"]), float(m["f1"])))
@@ -262,7 +271,8 @@ def _classifier_runs(spark, rows, run_dir):
 def train_review_classifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out accuracy and class-weighted F1 of the three text classifiers."""
     run = new_run_dir(spark, "classifiers")
-    rows, _ = _sampled_rows(spark, tables_dir)
+    rows, featurizer = _sampled_rows(spark, tables_dir)
+    featurizer.save(os.path.join(run, "feature_model"))
     metric_parts, records = _classifier_runs(spark, rows, run)
     if records:
         runs = records[0]
@@ -275,8 +285,9 @@ def train_review_classifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _cluster(rows: DataFrame, run_dir: str):
-    train, test = _split(rows, CLUSTER_SPLIT_SEED)
+    train, test = _split(rows, CLUSTER_SPLIT_SEED, "features")
     model = clustering.fit_kmeans(train)
+    model.save(os.path.join(run_dir, "kmeans"))
     assigned = _materialize(clustering.assign_clusters(model, test)
                             .select("review_id", "cluster", "features"), run_dir, "assigned")
     score = evaluation.silhouette(assigned, "features", "cluster")
@@ -288,7 +299,8 @@ def _cluster(rows: DataFrame, run_dir: str):
 def cluster_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five k-means clusters of the sampled feature vectors; held-out rows assigned."""
     run = new_run_dir(spark, "clusters")
-    rows, _ = _sampled_rows(spark, tables_dir)
+    rows, featurizer = _sampled_rows(spark, tables_dir)
+    featurizer.save(os.path.join(run, "feature_model"))
     assigned, score = _cluster(rows, run)
     write_table(run_records(spark, "kmeans", clustering.KMEANS_PARAMS, {"silhouette": score}),
                 os.path.join(run, "runs"))
@@ -298,7 +310,7 @@ def cluster_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train and score all five models in one run; write and return the run table."""
-    clean = clean_rows(spark, tables_dir, row_identity=True)
+    clean = stored(clean_rows(spark, tables_dir, row_identity=True), "compare-rows")
     return compare_model_runs(spark, clean, new_run_dir(spark, "compare"))
 
 
@@ -306,7 +318,7 @@ def compare_model_runs(spark: SparkSession, clean: DataFrame, run: str,
                        featurizer=None, identity=sampling.KEY) -> DataFrame:
     """All five models on one clean table (with row identity); the run table, written under ``run``.
 
-    The classifiers share one split; the rating model is saved under ``run``.
+    The classifiers share one split; all models are saved under ``run``.
     """
     setup = RatingSetup(clean, identity=identity)
     records = []
@@ -318,7 +330,8 @@ def compare_model_runs(spark: SparkSession, clean: DataFrame, run: str,
     else:
         log.warning("rating model skipped: no training rows")
 
-    rows, _ = classifier_rows(clean, featurizer, identity)
+    rows, featurizer = classifier_rows(clean, featurizer, identity)
+    featurizer.save(os.path.join(run, "feature_model"))
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     _, classifier_records = _classifier_runs(spark, rows, run)
     records += classifier_records
@@ -339,11 +352,17 @@ def compare_model_runs(spark: SparkSession, clean: DataFrame, run: str,
 # ---------------------------------------------------------------- metric checks
 
 def rating_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """RMSE of product-mean predictions over all clean rows (a check of the metric)."""
-    clean = clean_rows(spark, tables_dir).select("parent_asin", "rating")
-    means = clean.groupBy("parent_asin").agg(F.avg(F.col("rating").cast("double"))
-                                             .alias("prediction"))
-    return evaluation.rmse(clean.join(means, "parent_asin"))
+    """RMSE of product-mean predictions over all clean rows (a check of the metric).
+
+    Rows are counted per product and rating first, so a product with very many
+    rows is a handful of counts by the time its mean is taken.
+    """
+    counts = (clean_rows(spark, tables_dir, ["parent_asin", "rating"])
+              .groupBy("parent_asin", "rating").agg(F.count(F.lit(1)).alias("n")))
+    product = Window.partitionBy("parent_asin")
+    mean = (F.sum(F.col("rating").cast("double") * F.col("n")).over(product)
+            / F.sum("n").over(product))
+    return evaluation.rmse(counts.withColumn("prediction", mean), copies="n")
 
 
 def classification_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:

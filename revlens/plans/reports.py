@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from revlens.operators import approx, cleaning, reports
 from revlens.plans.inputs import clean_rows, raw_reviews
 from revlens.plans.sql import CLEAN_REVIEWS_SQL, over_clean
-from revlens.session import new_run_dir
+from revlens.session import new_run_dir, stored
 from revlens.sources.tables import log_schema, write_table
 
 
@@ -28,7 +28,7 @@ def drop_duplicate_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rating_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean reviews per star rating with star label and percent share (1 place, half to even)."""
-    return reports.rating_distribution(clean_rows(spark, tables_dir).select("rating"), "float")
+    return reports.rating_distribution(clean_rows(spark, tables_dir, ["rating"]), "float")
 
 
 def rating_distribution_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ def top_products(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame
     """The n (5-25) most-reviewed clean products, ranked, with a ``#rank: code`` label."""
     if not 5 <= n <= 25:
         raise ValueError("n must lie in 5..25")
-    return reports.top_products(clean_rows(spark, tables_dir), n, labelled=True)
+    return reports.top_products(clean_rows(spark, tables_dir, ["parent_asin"]), n, labelled=True)
 
 
 def profile_raw_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,32 +62,32 @@ def profile_raw_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dataset_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row over clean reviews: count, mean and exact median rating, 4+ share, products."""
-    return reports.dataset_kpis(clean_rows(spark, tables_dir))
+    return reports.dataset_kpis(clean_rows(spark, tables_dir, ["rating", "parent_asin"]))
 
 
 def review_volume_yearly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean reviews per year of UTC review time from 2005 (one epoch unit per table)."""
-    return reports.review_volume(clean_rows(spark, tables_dir), "year")
+    return reports.review_volume(clean_rows(spark, tables_dir, ["ts_epoch"]), "year")
 
 
 def review_volume_quarterly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean reviews per quarter (``2019Q3``) of UTC review time from 2005."""
-    return reports.review_volume(clean_rows(spark, tables_dir), "quarter")
+    return reports.review_volume(clean_rows(spark, tables_dir, ["ts_epoch"]), "quarter")
 
 
 def review_volume_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean reviews per month (``2019-07``) of UTC review time from 2005."""
-    return reports.review_volume(clean_rows(spark, tables_dir), "month")
+    return reports.review_volume(clean_rows(spark, tables_dir, ["ts_epoch"]), "month")
 
 
 def verified_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean reviews from verified and from unverified purchases."""
-    return reports.verified_breakdown(clean_rows(spark, tables_dir))
+    return reports.verified_breakdown(clean_rows(spark, tables_dir, ["verified_purchase"]))
 
 
 def helpful_vote_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean reviews in six helpful-vote ranges, always six rows."""
-    return reports.helpful_vote_buckets(clean_rows(spark, tables_dir))
+    return reports.helpful_vote_buckets(clean_rows(spark, tables_dir, ["helpful_vote"]))
 
 
 def length_by_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,12 +102,12 @@ def length_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rating_by_verified(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean rating (2 places) and rows per purchase type."""
-    return reports.rating_by_verified(clean_rows(spark, tables_dir))
+    return reports.rating_by_verified(clean_rows(spark, tables_dir, ["rating", "verified_purchase"]))
 
 
 def rating_verified_crosstab(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean reviews per observed (rating, purchase type)."""
-    return reports.rating_verified_crosstab(clean_rows(spark, tables_dir))
+    return reports.rating_verified_crosstab(clean_rows(spark, tables_dir, ["rating", "verified_purchase"]))
 
 
 def review_time_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -132,12 +132,13 @@ def approx_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def category_rating_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean reviews and their mean rating per category and month from 2005 on."""
-    return reports.category_rating_trend(clean_rows(spark, tables_dir))
+    return reports.category_rating_trend(clean_rows(spark, tables_dir, ["category", "rating", "ts_epoch"]))
 
 
 def product_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per product: clean reviews, mean rating, reviewers and share of verified purchases."""
-    return reports.product_summary(clean_rows(spark, tables_dir))
+    return reports.product_summary(clean_rows(
+        spark, tables_dir, ["parent_asin", "user_id", "rating", "verified_purchase"]))
 
 
 def business_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -145,9 +146,12 @@ def business_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Panels: headline figures, rating mix, yearly volume, purchase types,
     vote ranges, mean length per rating, length histogram, rating by
-    purchase type and the ten most-reviewed products.
+    purchase type and the ten most-reviewed products.  All of them read one
+    stored clean table.
     """
-    clean = clean_rows(spark, tables_dir)
+    clean = stored(clean_rows(spark, tables_dir).select(
+        "parent_asin", "rating", "text", "ts_epoch", "helpful_vote", "verified_purchase"),
+        "overview-reviews")
 
     def panel(name: str, df: DataFrame, item, value, position=None) -> DataFrame:
         pos = position if position is not None else F.lit(None).cast("int")

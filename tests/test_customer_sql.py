@@ -35,3 +35,11 @@ def test_request_outcomes_are_one_per_request(spark, odd_dir):
     assert out.count() == requests.count()
     assert {r["outcome"] for r in out.select("outcome").distinct().collect()} <= {
         "answered", "rejected", "not_found"}
+
+
+def test_lookups_record_every_outcome(spark, odd_dir, tmp_path):
+    answers = jobs.top_products_for_requests(spark, odd_dir, str(tmp_path))
+    outcomes = spark.read.parquet(str(tmp_path / "outcomes"))
+    assert outcomes.count() == spark.read.parquet(f"{odd_dir}/profile_requests.parquet").count()
+    answered = {r[0] for r in outcomes.filter("outcome = 'answered'").select("request_id").collect()}
+    assert {r[0] for r in answers.select("request_id").distinct().collect()} == answered

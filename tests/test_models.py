@@ -115,7 +115,7 @@ def test_saved_models_predict_the_same(spark, sf_dir, fitted):
 @pytest.fixture(scope="module")
 def classifier_split(spark, sf_dir):
     rows, _ = jobs._sampled_rows(spark, sf_dir)
-    return jobs._split(rows, jobs.CLASSIFIER_SPLIT_SEED)
+    return jobs._split(rows, jobs.CLASSIFIER_SPLIT_SEED, "tfidf_features")
 
 
 @pytest.mark.parametrize("name", ["logistic_regression", "naive_bayes", "random_forest"])
@@ -131,6 +131,23 @@ def test_classifiers_beat_the_majority(spark, classifier_split, name):
     assert m["accuracy"] > majority, (name, m["accuracy"], majority)
 
 
+def test_saved_classifier_scores_new_reviews(spark, sf_dir, tmp_path):
+    from pyspark.ml.classification import NaiveBayesModel
+    from revlens.operators.features import ReviewFeaturizer
+
+    out = {r["review_id"]: r["probability"]
+           for r in jobs.train_naive_bayes(spark, sf_dir, str(tmp_path)).collect()}
+    later = spark.newSession()
+    featurizer = ReviewFeaturizer.load(later, str(tmp_path / "feature_model"))
+    model = NaiveBayesModel.load(str(tmp_path / "naive_bayes"))
+    reviews = clean_rows(later, sf_dir).filter(F.col("review_id").isin(list(out)[:50]))
+    rows = featurizer.transform(reviews, keep=["review_id"]).withColumn("label", F.lit(0.0))
+    again = classifiers.predictions_of(model, rows).collect()
+    assert again
+    for r in again:
+        assert r["probability"] == pytest.approx(out[r["review_id"]])
+
+
 def test_metrics_equal_mllib_evaluators(spark, classifier_split):
     from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 
@@ -144,7 +161,7 @@ def test_metrics_equal_mllib_evaluators(spark, classifier_split):
 
 def test_clusters_are_nearest_centres(spark, sf_dir):
     rows, _ = jobs._sampled_rows(spark, sf_dir)
-    train, test = jobs._split(rows, jobs.CLUSTER_SPLIT_SEED)
+    train, test = jobs._split(rows, jobs.CLUSTER_SPLIT_SEED, "features")
     from revlens.operators import clustering
 
     model = clustering.fit_kmeans(train)
