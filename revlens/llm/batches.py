@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 # Text handled at a time in a Python worker, which bounds the worker's memory
 # whatever the number and length of the texts that Arrow delivers together.
-PIECE_BYTES = 8 << 20
+PIECE_BYTES = 4 << 20
 
 
 def pieces(batches: Iterator[pa.RecordBatch], column: str,
            limit: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that ``column`` holds about ``limit`` bytes in each, one row at least."""
+    pool = pa.default_memory_pool()
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0)
         start = size = 0
@@ -27,6 +28,8 @@ def pieces(batches: Iterator[pa.RecordBatch], column: str,
             size += n
         if start < batch.num_rows:
             yield batch.slice(start)
+        del batch
+        pool.release_unused()  # workers stay alive between tasks, and Arrow would keep it
 
 
 def map_texts(docs: DataFrame, id_col: str, text_col: str, schema: str,

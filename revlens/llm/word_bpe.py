@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from revlens.llm.batches import map_texts
 from revlens.llm.unit_encoder import BYTE_LETTERS, SIMPLE_UNIT
 
-MAX_WORDS = 700_000  # cached per worker; a full cache starts afresh
+MAX_WORDS = 150_000  # cached per worker, about 50 MB; a full cache starts afresh
 MAX_WORD_CHARS = 64  # longer ones hardly repeat and are not kept
 _END = "\0"  # stands for the end-of-word suffix, as one letter
 # Python calls these four white space, the tokenizer does not.
