@@ -2,14 +2,18 @@
 
 A seed is the hash of the words at a mask's positions; the others are ignored,
 so a replaced word doesn't hide what surrounds it.  Seeds of benchmark items
-are joined with seeds of documents.  Each hit aligns an item with a place in a
-document, and counts if most of the item's words stand there.
+are joined with seeds of documents.  Each hit aligns an item with a place
+in a document, and counts if most words of the item, or of a long enough
+stretch of it, stand there.
 
 Everything runs as built-in Spark expressions.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +22,8 @@ from pyspark.sql import functions as F
 MASKS = ((0, 1, 2, 4, 5), (0, 1, 2, 3, 4))
 SPAN = 6
 MIN_OVERLAP = 0.8
+STRETCH_WORDS = 15  # an excerpt this long is a leak, however long its item is
+MAX_SHIFT = 2  # words that may be inserted or missing before a word that still counts
 MAX_BROADCAST_SEEDS = 1_000_000  # about 50 MB; more seeds are joined by shuffling
 
 
@@ -54,9 +60,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_overlap: float = MIN_O
     """(doc_id, item_id, at, n_words, overlap) per document and item it holds.
 
     ``at`` is the word where the item starts (negative if its start is
-    missing), ``overlap`` the share of the item's words found in place, which
-    is ``min_overlap`` at least; of several places the fullest, then the
-    earliest counts.  Null texts hold nothing.  Items of fewer than six words
+    missing).  ``overlap`` is the share of words found in place, in the whole
+    item or in its fullest stretch of fifteen words, whichever is larger; it is
+    ``min_overlap`` at least.  A word up to two places off is in place, so an
+    inserted or missing word doesn't part what surrounds it.  Of several places
+    the one with the largest overlap, then with most words, then the earliest
+    counts.  Null texts hold nothing.  Items of fewer than six words
     are too short to tell a leak from chance and are not searched.
     """
     documents = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
@@ -69,11 +78,27 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_overlap: float = MIN_O
     item_words = items.select("item_id", words(F.col("text")).alias("item_words"))
     placed = hits.join(item_words, "item_id").join(
         documents.select("doc_id", words(F.col("text")).alias("doc_words")), "doc_id")
-    same = F.size(F.filter(F.sequence(F.lit(0), F.size("item_words") - 1), lambda i: F.get(
-        F.col("item_words"), i) == F.get(F.col("doc_words"), F.col("at") + i)))
-    checked = placed.select("doc_id", "item_id", "at", F.size("item_words").alias("n_words"),
-                            (same / F.size("item_words")).alias("overlap"))
-    best = F.max_by(F.struct("at", "n_words", "overlap"), F.struct("overlap", -F.col("at")))
+
+    def in_place(word: Column, i: Column) -> Column:
+        near = [word == F.get(F.col("doc_words"), F.col("at") + i + shift)
+                for shift in sorted(range(-MAX_SHIFT, MAX_SHIFT + 1), key=abs)]
+        return F.when(reduce(or_, near), 1).otherwise(0)
+
+    def total(flags: Column) -> Column:
+        return F.aggregate(flags, F.lit(0), lambda found, flag: found + flag)
+
+    # A generator again, so that the words are compared once.
+    compared = (placed.select("doc_id", "item_id", "at", F.explode(F.array(
+        F.transform("item_words", in_place))).alias("flags"))
+        .select("doc_id", "item_id", "at", "flags", F.size("flags").alias("n_words"),
+                F.explode(F.array(total(F.col("flags")))).alias("same")))
+    stretch = F.least(F.col("n_words"), F.lit(STRETCH_WORDS))
+    fullest = F.array_max(F.transform(F.sequence(F.lit(1), F.col("n_words") - stretch + 1),
+                                      lambda i: total(F.slice("flags", i, stretch))))
+    checked = (compared.filter(F.col("same") / stretch >= min_overlap)
+               .select("doc_id", "item_id", "at", "n_words", "same", F.greatest(
+                   F.col("same") / F.col("n_words"), fullest / stretch).alias("overlap")))
+    best = F.max_by(F.struct("at", "n_words", "overlap"), F.struct("overlap", "same", -F.col("at")))
     return (checked.filter(F.col("overlap") >= min_overlap).groupBy("doc_id", "item_id")
             .agg(best.alias("best")).select("doc_id", "item_id", "best.*"))
 

@@ -161,6 +161,18 @@ def test_benchmark_leaks(spark, docs):
     assert decontamination.find_leaks(docs, benchmark).count() == 0
 
 
+def test_benchmark_excerpts_and_inserted_words(spark):
+    long, short = [f"term{i}" for i in range(50)], [f"short{i}" for i in range(16)]
+    texts = ["before " + " ".join(long[8:43]) + " after", " ".join(long[:25] + ["new"] + long[25:]),
+             " ".join(short[:8] + ["new"] + short[8:]), " ".join(short[:8] + short[9:]),
+             "before " + " ".join(long[8:18]) + " after"]
+    found = by_id(decontamination.find_leaks(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+        spark.createDataFrame([(1, " ".join(long)), (2, " ".join(short))], "item_id long, text string")))
+    assert {i: r["item_id"] for i, r in found.items()} == {0: 1, 1: 1, 2: 2, 3: 2}
+    assert (found[0]["at"], found[0]["overlap"], found[1]["n_words"]) == (-7, 1.0, 50)
+
+
 def test_quality_rules_and_model(spark):
     rng = np.random.default_rng(5)
     words = ["river", "stone", "walks", "under", "light", "seven", "birds", "over", "quiet", "hills"]
