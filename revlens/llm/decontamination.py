@@ -18,9 +18,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Word positions that a seed hashes.  Whatever three words of a fifteen-word
-# passage are replaced, one of the masks still fits between them.
+# passage are replaced, or two of thirteen, one of the masks still fits between them.
 MASKS = ((0, 1, 2, 4, 5), (0, 1, 2, 3, 4))
-SPAN = 6
+# Shorter items need these too; they hit more often by chance.
+SHORT_MASKS = ((0, 1, 3, 4), (0, 1, 2, 3))
+SHORT_WORDS = 12
+MIN_WORDS = 6
 MIN_OVERLAP = 0.8
 STRETCH_WORDS = 15  # an excerpt this long is a leak, however long its item is
 MAX_SHIFT = 2  # words that may be inserted or missing before a word that still counts
@@ -32,26 +35,35 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
 
 
-def seeds(hashes: Column) -> Column:
+def _starts(n_words: Column, mask: tuple[int, ...]) -> Column:
+    """How many words of a text a mask can start at."""
+    return F.greatest(n_words - mask[-1], F.lit(0))
+
+
+def seeds(hashes: Column, masks: tuple[tuple[int, ...], ...] = MASKS) -> Column:
     """Seeds of a text from its word hashes: one per mask and starting word, masks in turn."""
-    starts = F.size(hashes) - SPAN
-    def under(number: int, mask: tuple[int, ...]) -> Column:
-        return F.transform(F.sequence(F.lit(0), starts), lambda i: F.xxhash64(
-            F.lit(number), *[F.get(hashes, i + at) for at in mask]))
-    return F.when(starts >= 0, F.concat(*[under(n, m) for n, m in enumerate(MASKS)])).otherwise(
-        F.array().cast("array<bigint>"))
+    def under(mask: tuple[int, ...]) -> Column:
+        starts = _starts(F.size(hashes), mask)
+        return F.when(starts > 0, F.transform(F.sequence(F.lit(0), starts - 1), lambda i: F.xxhash64(
+            F.lit(str(mask)), *[F.get(hashes, i + at) for at in mask]))).otherwise(
+            F.array().cast("array<bigint>"))
+    return F.concat(*[under(mask) for mask in masks])
 
 
-def _seed_rows(texts: DataFrame, key: str) -> DataFrame:
+def _seed_rows(texts: DataFrame, key: str, masks: tuple[tuple[int, ...], ...]) -> DataFrame:
     """(key, seed, at) with the starting word of every seed."""
     hashes = F.transform(words(F.col("text")), lambda word: F.xxhash64(word))
     # A generator keeps the optimiser from repeating the hashing wherever a hash is used.
     found = (texts.select(key, F.explode(F.array(hashes)).alias("hashes"))
-             .select(key, (F.size("hashes") - SPAN + 1).alias("starts"),
-                     seeds(F.col("hashes")).alias("seeds")))
+             .select(key, F.size("hashes").alias("n_words"), seeds(F.col("hashes"), masks).alias("seeds")))
+    before, earlier = F.lit(0), [F.lit(0), F.lit(0)]  # seeds of the masks before each one
+    for mask in masks[:-1]:
+        before = before + _starts(F.col("n_words"), mask)
+        earlier.append(F.when(F.col("nth") >= before, before))
     # posexplode alone would compute the seeds twice, to leave out texts without any.
-    return (found.select(key, "starts", F.posexplode_outer("seeds").alias("nth", "seed"))
-            .filter(F.col("seed").isNotNull()).select(key, "seed", (F.col("nth") % F.col("starts")).alias("at")))
+    return (found.select(key, "n_words", F.posexplode_outer("seeds").alias("nth", "seed"))
+            .filter(F.col("seed").isNotNull())
+            .select(key, "seed", (F.col("nth") - F.greatest(*earlier)).alias("at")))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_overlap: float = MIN_OVERLAP,
@@ -70,10 +82,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_overlap: float = MIN_O
     """
     documents = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     items = benchmark.select(F.col(item_col).alias("item_id"), F.col(item_text_col).alias("text"))
-    wanted = _seed_rows(items, "item_id").withColumnRenamed("at", "item_at")
+    n_words = F.size(words(F.col("text")))
+    items = items.filter(n_words >= MIN_WORDS)
+    short = items.filter(n_words <= SHORT_WORDS)
+    masks = MASKS if short.isEmpty() else MASKS + SHORT_MASKS
+    wanted = _seed_rows(items, "item_id", MASKS)
+    if masks != MASKS:
+        wanted = wanted.union(_seed_rows(short, "item_id", SHORT_MASKS))
+    wanted = wanted.withColumnRenamed("at", "item_at")
     if wanted.count() <= MAX_BROADCAST_SEEDS:
         wanted = F.broadcast(wanted)
-    hits = (_seed_rows(documents, "doc_id").join(wanted, "seed")
+    hits = (_seed_rows(documents, "doc_id", masks).join(wanted, "seed")
             .select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("at")).distinct())
     item_words = items.select("item_id", words(F.col("text")).alias("item_words"))
     placed = hits.join(item_words, "item_id").join(

@@ -1,6 +1,7 @@
 """Text jobs on small invented tables with odd rows, against direct computations."""
 
 import hashlib
+import itertools
 import os
 import re
 import zlib
@@ -173,6 +174,17 @@ def test_benchmark_excerpts_and_inserted_words(spark):
     assert (found[0]["at"], found[0]["overlap"], found[1]["n_words"]) == (-7, 1.0, 50)
 
 
+@pytest.mark.parametrize("n_words", [6, 7, 10, 12, 13, 15])
+def test_benchmark_items_with_any_words_replaced(spark, n_words):
+    item = [f"term{i}" for i in range(n_words)]
+    texts = [" ".join("other" if i in gone else word for i, word in enumerate(item))
+             for gone in itertools.combinations(range(n_words), n_words // 5)]
+    found = decontamination.find_leaks(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+        spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")).collect()
+    assert len(found) == len(texts) and {row["at"] for row in found} == {0}
+
+
 def test_quality_rules_and_model(spark):
     rng = np.random.default_rng(5)
     words = ["river", "stone", "walks", "under", "light", "seven", "birds", "over", "quiet", "hills"]
