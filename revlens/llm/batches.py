@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -73,3 +74,48 @@ def whole_groups(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.
         held.append(batch.slice(cut))
     if held:
         yield pa.Table.from_batches(held)
+
+
+def bounded_groups(batches: Iterator[pa.RecordBatch], column: str,
+                   limit: int) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Like ``whole_groups``, but no more than about ``limit`` rows of a group are held at a time.
+
+    With each table comes the part of its group that each row is in: 0 in
+    groups that are whole, and 1, 2, ... by ``limit`` rows in larger ones, which
+    may go on in the next table.
+    """
+    held: list[pa.RecordBatch] = []
+    last, seen = None, 0  # the value held last and its rows in earlier tables
+
+    def numbered() -> tuple[pa.Table, np.ndarray]:
+        table = pa.Table.from_batches(held)
+        values = table[column].to_numpy()
+        heads = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]]))
+        sizes = np.diff(np.append(heads, len(values)))
+        place = np.arange(len(values)) - np.repeat(heads, sizes)
+        place[:sizes[0]] += seen
+        totals = sizes.copy()
+        totals[0] += seen
+        return table, np.where(np.repeat(totals, sizes) > limit, 1 + place // limit, 0)
+
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        values = batch.column(column).to_numpy(zero_copy_only=False)
+        if last != values[0]:
+            if held:
+                yield numbered()
+            held, seen = [], 0
+        cut = int((values != values[-1]).nonzero()[0][-1]) + 1 if values[0] != values[-1] else 0
+        if cut:
+            held.append(batch.slice(0, cut))
+            yield numbered()
+            held, seen = [], 0
+        held.append(batch.slice(cut))
+        last = values[-1]
+        size = sum(part.num_rows for part in held)
+        if size > limit:
+            yield numbered()
+            held, seen = [], seen + size
+    if held:
+        yield numbered()

@@ -10,6 +10,8 @@ instead of one per symbol, and equal windows meet under equal grams.
    Stretches that a smaller document has too are covered as a whole.
 2. Only where equal grams stand in different stretches, at the ends of shared
    passages, are windows compared one by one, by the caller's method.
+3. Where very many documents meet, the method runs on parts of them.  Each part
+   leaves the smallest document of every window, and these are compared last.
 """
 
 from __future__ import annotations
@@ -18,15 +20,16 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from revlens.llm.batches import pieces, texts_of, whole_groups
+from revlens.llm.batches import bounded_groups, pieces, texts_of, whole_groups
 from revlens.session import stored
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _MIX = np.uint64(0xD6E8FEB86659FD93)
+PART_ROWS = 5000  # rows compared at a time, about 5 KB of arrays each
 _ROWS = "key long, stretch long, doc_id long, at int, first int, last int"
 
 
@@ -107,6 +110,7 @@ def repeated_spans(docs: DataFrame, symbols: Callable[[str], np.ndarray],
     also starts in a smaller document.  Rows without an id take no part.
     """
     texts = texts_of(docs, id_col, text_col).filter("doc_id IS NOT NULL")
+    part_rows = PART_ROWS
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
@@ -140,26 +144,29 @@ def repeated_spans(docs: DataFrame, symbols: Callable[[str], np.ndarray],
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Covered stretches get ``at`` -1; the rest stay if they must be looked into."""
-        for table in whole_groups(batches, "key"):
+        before = None  # the last stretch and its smallest document, if its group goes on
+        for table, part in bounded_groups(batches, "key", part_rows):
             key, stretch, owner, at = (table[n].to_numpy() for n in ("key", "stretch", "doc_id", "at"))
-            order = np.lexsort((owner, stretch, key))
-            key, stretch, owner, at = key[order], stretch[order], owner[order], at[order].copy()
             new_key = np.concatenate([[True], key[1:] != key[:-1]])
             new = new_key | np.concatenate([[True], stretch[1:] != stretch[:-1]])
             group = np.cumsum(new_key) - 1
             leader = owner[np.maximum.accumulate(np.where(new, np.arange(len(key)), 0))]
-            at[leader < owner] = -1
+            if before and before[:2] == (key[0], stretch[0]):
+                leader[np.cumsum(new) == 1] = before[2]
+            before = key[-1], stretch[-1], leader[-1]
+            at = np.where(leader < owner, -1, at)
             kinds = np.bincount(group[new])
             heads = np.flatnonzero(new_key)
             several = np.minimum.reduceat(owner, heads) < np.maximum.reduceat(owner, heads)
-            open_ = (leader == owner) & ((kinds > 1) & several)[group]
+            # What else a divided group has is not known here, so it all stays open.
+            open_ = (leader == owner) & (((kinds > 1) & several)[group] | (part > 0))
             keep = (at < 0) | open_
-            rows = table.take(pa.array(order[keep]))
+            rows = table.filter(pa.array(keep))
             yield from rows.select(["doc_id", "first", "last"]).append_column(
                 "at", pa.array(at[keep])).combine_chunks().to_batches()
 
     rows = texts.mapInArrow(sample, _ROWS)
-    found = stored(rows.repartition("key").sortWithinPartitions("key")
+    found = stored(rows.repartition("key").sortWithinPartitions("key", "stretch", "doc_id")
                    .mapInArrow(settle, "doc_id long, first int, last int, at int"), "stretches")
     covered = found.filter("at < 0").select(
         "doc_id", F.col("first").alias("start"), (F.col("last") + length).alias("end"))
@@ -194,39 +201,79 @@ def repeated_spans(docs: DataFrame, symbols: Callable[[str], np.ndarray],
                  pa.array(out[2], pa.int32()), pa.array(out[3], pa.binary())],
                 ["bucket", "doc_id", "start", "symbols"])
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compared(table: pa.Table, divided: bool) -> Iterator[pa.RecordBatch]:
+        """Spans of windows that a smaller document has too, in rows sorted by ``bucket``.
+
+        If the buckets are parts of larger ones, the other windows follow, each
+        under its hash in ``bucket``.
+        """
         kind = symbols("").dtype
+        bucket, owner = table["bucket"].to_numpy(), table["doc_id"].to_numpy()
+        heads = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1]]))
+        several = np.minimum.reduceat(owner, heads) < np.maximum.reduceat(owner, heads)
+        some = np.flatnonzero(np.repeat(several | divided, np.diff(np.append(heads, len(bucket)))))
+        if not len(some):
+            return
+        rows = [np.frombuffer(x, kind) for x in table["symbols"].take(pa.array(some)).to_pylist()]
+        owner, start = owner[some], table["start"].to_numpy()[some].astype(np.int64)
+        sizes = np.array([len(r) for r in rows])
+        row = np.repeat(np.arange(len(rows)), sizes)
+        place = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        inside = place + length <= sizes[row]
+        # A window that runs into the next row belongs to no document.
+        owners = np.where(inside, owner[row], np.iinfo(np.int64).max)
+        joined = np.concatenate(rows)
+        shared = shared_windows(joined, owners, length) & inside
+
+        def spans(a: np.ndarray, b: np.ndarray, bucket: pa.Array) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays(
+                [bucket, pa.array(owner[row[a]]), pa.array((start[row[a]] + place[a]).astype(np.int32)),
+                 pa.array((start[row[b]] + place[b] + length).astype(np.int32)),
+                 pa.nulls(len(a), pa.binary())], ["bucket", "doc_id", "start", "end", "symbols"])
+
+        hit = np.flatnonzero(shared)
+        if len(hit):
+            cut = np.flatnonzero((np.diff(hit) != 1) | (np.diff(row[hit]) != 0)) + 1
+            a, b = hit[np.concatenate([[0], cut])], hit[np.concatenate([cut - 1, [len(hit) - 1]])]
+            yield spans(a, b, pa.nulls(len(a), pa.int64()))
+        if divided:
+            first = np.flatnonzero(inside & ~shared)
+            hashes = Hasher(codes(joined)).stretches(first, first + length)
+            yield spans(first, first, pa.array(hashes.view(np.int64)))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Spans from small buckets; rows of large ones go on, under a bucket for each part."""
+        for table, part in bounded_groups(batches, "bucket", part_rows):
+            small = table.filter(pa.array(part == 0))
+            if small.num_rows:
+                yield from compared(small, False)
+            if small.num_rows < table.num_rows:
+                rest, part = table.filter(pa.array(part > 0)), part[part > 0].astype(np.uint64)
+                bucket = _mixed(rest["bucket"].to_numpy().view(np.uint64) + part).view(np.int64)
+                yield from pa.table(
+                    [pa.array(bucket), rest["doc_id"], rest["start"],
+                     pa.nulls(len(part), pa.int32()), rest["symbols"]],
+                    ["bucket", "doc_id", "start", "end", "symbols"]).combine_chunks().to_batches()
+
+    def compare_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "bucket"):
-            bucket, owner = table["bucket"].to_numpy(), table["doc_id"].to_numpy()
-            heads = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1]]))
-            several = np.minimum.reduceat(owner, heads) < np.maximum.reduceat(owner, heads)
-            some = np.flatnonzero(np.repeat(several, np.diff(np.append(heads, len(bucket)))))
-            if not len(some):
-                continue
-            rows = [np.frombuffer(x, kind) for x in table["symbols"].take(pa.array(some)).to_pylist()]
-            owner, start = owner[some], table["start"].to_numpy()[some].astype(np.int64)
-            sizes = np.array([len(r) for r in rows])
-            row = np.repeat(np.arange(len(rows)), sizes)
-            place = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-            inside = place + length <= sizes[row]
-            # A window that runs into the next row belongs to no document.
-            owners = np.where(inside, owner[row], np.iinfo(np.int64).max)
-            hit = np.flatnonzero(shared_windows(np.concatenate(rows), owners, length) & inside)
-            if len(hit):
-                cut = np.flatnonzero((np.diff(hit) != 1) | (np.diff(row[hit]) != 0)) + 1
-                a, b = hit[np.concatenate([[0], cut])], hit[np.concatenate([cut - 1, [len(hit) - 1]])]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(owner[row[a]]), pa.array((start[row[a]] + place[a]).astype(np.int32)),
-                     pa.array((start[row[b]] + place[b] + length).astype(np.int32))],
-                    ["doc_id", "start", "end"])
+            yield from compared(table, True)
 
     places = found.filter("at >= 0").groupBy("doc_id").agg(
         F.collect_list(F.struct("at", "first", "last")).alias("places"))
-    ends = (texts.join(places, "doc_id")
-            .mapInArrow(unfold, "bucket long, doc_id long, start int, symbols binary")
-            .repartition("bucket").sortWithinPartitions("bucket")
-            .mapInArrow(compare, "doc_id long, start int, end int"))
-    return covered.union(ends)
+    columns = "bucket long, doc_id long, start int, end int, symbols binary"
+    ends = stored(texts.join(places, "doc_id")
+                  .mapInArrow(unfold, "bucket long, doc_id long, start int, symbols binary")
+                  .repartition("bucket").sortWithinPartitions("bucket")
+                  .mapInArrow(compare, columns), "ends")
+    parts = (ends.filter("symbols IS NOT NULL").repartition("bucket").sortWithinPartitions("bucket")
+             .mapInArrow(compare_parts, columns))
+    # Spans without a window's hash are settled; a number of their own spreads them.
+    window = F.coalesce("bucket", F.xxhash64("doc_id", "start", "end"))
+    least = F.min("doc_id").over(Window.partitionBy(window))
+    merged = (parts.withColumn("least", least).filter("bucket IS NULL OR doc_id > least"))
+    return covered.union(ends.filter("symbols IS NULL").select("doc_id", "start", "end")).union(
+        merged.select("doc_id", "start", "end"))
 
 
 def with_spans(docs: DataFrame, spans: DataFrame, id_col: str) -> DataFrame:

@@ -7,9 +7,11 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from revlens.llm import (
+    batches,
     byte_dedup,
     decontamination,
     elias_fano,
@@ -17,6 +19,7 @@ from revlens.llm import (
     passage_dedup,
     quality_model,
     quality_rules,
+    repeats,
     simhash,
     token_counts,
     token_files,
@@ -147,6 +150,31 @@ def test_repeated_words_and_bytes(docs):
     assert cut[0]["text"] is None and cut[5]["text"] == "" and cut[4]["start"] == "mine"
 
 
+def test_passages_shared_by_many_documents_are_compared_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "PART_ROWS", 4)
+    texts = [" ".join([f"a{i}x{j}" for j in range(30)] + [f"shared{j}" for j in range(-(i % 3), 60 + i % 5)]
+                      + [f"b{i}x{j}" for j in range(30)]) for i in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    found = by_id(passage_dedup.remove_repeated_passages(docs))
+    assert [found[i]["n_removed"] for i in range(60)] == [
+        sum(gone) for gone in covered([text.split() for text in texts], 50)]
+    found = by_id(byte_dedup.remove_repeated_bytes(docs))
+    assert [found[i]["n_removed"] for i in range(60)] == [
+        sum(gone) for gone in covered([text.encode() for text in texts], 50)]
+
+
+def test_groups_are_held_in_bounded_parts():
+    keys = [1, 1, 2] + [3] * 23 + [4, 5, 5]
+    rows = pa.record_batch({"key": keys})
+    for size in (1, 4, 7, 50):
+        found = list(batches.bounded_groups(
+            (rows.slice(i, size) for i in range(0, len(keys), size)), "key", 5))
+        assert [k for table, _ in found for k in table["key"].to_pylist()] == keys
+        assert [p for _, part in found for p in part.tolist()] == (
+            [0] * 3 + [1 + i // 5 for i in range(23)] + [0] * 3)
+        assert max(table.num_rows for table, _ in found) <= 5 + size
+
+
 def test_benchmark_leaks(spark, docs):
     item = "the quick invented fox jumps over nineteen lazy dogs while seven owls watch in silence".split()
     changed = [w if i not in (2, 6, 11) else "other" for i, w in enumerate(item)]
