@@ -55,6 +55,7 @@ class Page:
         self.pieces: list[tuple[int, list[str]]] = []
         self.length, self.linked = [0], [0]
         self.open, self.links = [0], 0
+        self.has_body = self.bare = False  # bare: the body's tag is left out
         at, unseen = 0, ""
         for found in _MARKUP.finditer(source):
             if found.start() < at:
@@ -82,7 +83,15 @@ class Page:
         if not unseen:
             self.add_text(source[at:])
 
+    def imply_body(self) -> None:
+        """Open the body where its content starts without its tag."""
+        if not self.has_body and self.tags[self.open[-1]] in ("page", "html"):
+            self.bare = True
+            self.start("body", "")
+
     def start(self, name: str, notes: str) -> None:
+        if name not in ("html", "head", "body"):
+            self.imply_body()
         ends = _ENDS.get(name, set()) | {"p"}
         for depth in range(len(self.open) - 1, 0, -1):
             tag = self.tags[self.open[depth]]
@@ -90,6 +99,7 @@ class Page:
                 del self.open[depth:]
             elif tag in _HOLDS:
                 break
+        self.has_body |= name == "body"
         self.parents.append(self.open[-1])
         self.open.append(len(self.tags))
         self.tags.append(name)
@@ -97,7 +107,7 @@ class Page:
         self.length.append(0)
         self.linked.append(0)
         if name == "hr":
-            self.open.pop()
+            self.pieces.append((self.open.pop(), []))  # text after it is a line of its own
 
     def close(self, name: str) -> None:
         for depth in range(len(self.open) - 1, 0, -1):
@@ -109,6 +119,8 @@ class Page:
     def add_text(self, text: str) -> None:
         if not text:
             return
+        if text.strip():
+            self.imply_body()
         block = self.open[-1]
         if not self.pieces or self.pieces[-1][0] != block:
             self.pieces.append((block, []))
@@ -200,8 +212,9 @@ def main_text(source: str) -> str:
     """The page's main blocks, one per line, with white space in a block as one space."""
     page = Page(source)
     main = tree_model().marginals(page)
-    if page.tags.count("body") == 0 and len(page.tags) == 1:
-        main[0] = 1.0  # no block at all: plain text
+    if page.bare and all(tag == "body" or tag == "p" and hint == "none" and not linked
+                         for tag, hint, size, linked in map(page.signs, range(len(page.tags))) if size):
+        main = [1.0] * len(main)  # plain text, at most in paragraphs
     lines = []
     for block, parts in page.pieces:
         if main[block] >= 0.5:

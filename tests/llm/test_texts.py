@@ -251,6 +251,16 @@ def test_main_text_of_pages(spark):
     assert found[2] == found[3] == ("", 0) and 4 in found
 
 
+def test_main_text_without_a_body_tag():
+    long = "An opening that says in many words what the whole page is about."
+    assert main_text.main_text("First part<hr>second part") == "First part\nsecond part"
+    assert main_text.main_text("Opening text<p>More</p>") == "Opening text\nMore"
+    assert main_text.main_text("plain text") == "plain text"
+    for start in ("", "<title>Name</title>", "<!doctype html><html><head></head>"):
+        assert main_text.main_text(f"{start}{long}<p>{long}</p>") == f"{long}\n{long}"
+        assert main_text.main_text(f"{start}<p>{long}</p>{long}") == f"{long}\n{long}"
+
+
 def test_empty_tables(spark, none):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     path = new_run_dir(spark, "test-none")
