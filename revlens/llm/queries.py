@@ -18,6 +18,7 @@ from revlens.llm import (
     passage_dedup,
     quality_model,
     quality_rules,
+    ranked_search,
     simhash,
     token_counts,
     token_files,
@@ -118,3 +119,8 @@ def repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
     found = byte_dedup.remove_repeated_bytes(table(spark, sf_dir, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans",
                         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, by rare terms."""
+    return ranked_search.search(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"))
