@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -15,6 +16,21 @@ from pyspark.sql import functions as F
 PIECE_BYTES = 4 << 20
 
 
+_kept: list = []
+
+
+def kept_in_worker(make: Callable) -> Callable:
+    """Keep the last result of ``make`` in the Python worker, for its later tasks of the same kind."""
+    _kept.append(functools.lru_cache(maxsize=1)(make))
+    return _kept[-1]
+
+
+def free_worker() -> None:
+    """Give up what earlier tasks of other kinds have kept; workers live on between jobs."""
+    for kept in _kept:
+        kept.cache_clear()
+
+
 def pieces(batches: Iterator[pa.RecordBatch], column: str,
            limit: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that ``column`` holds about ``limit`` bytes in each, one row at least."""
@@ -59,6 +75,7 @@ def texts_of(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 def whole_groups(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Table]:
     """Join and cut batches of rows sorted by ``column`` so that no value is in two of them."""
+    free_worker()
     held: list[pa.RecordBatch] = []
     for batch in batches:
         if not batch.num_rows:
@@ -84,6 +101,7 @@ def bounded_groups(batches: Iterator[pa.RecordBatch], column: str,
     groups that are whole, and 1, 2, ... by ``limit`` rows in larger ones, which
     may go on in the next table.
     """
+    free_worker()
     held: list[pa.RecordBatch] = []
     last, seen = None, 0  # the value held last and its rows in earlier tables
 

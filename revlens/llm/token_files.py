@@ -61,8 +61,9 @@ def write_token_table(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
             return pa.RecordBatch.from_pylist([row], _block_schema())
 
         for batch in pieces(batches, "text"):
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(),
-                                   encoder.encode(batch.column("text").to_pylist()), strict=True):
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(),
+                                    batch.column("text").to_pylist(), strict=True):
+                ids = encoder.encode(text)
                 doc_ids.append(doc_id)
                 tokens.append(ids + end)
                 size += len(ids) // 4 + 1

@@ -13,11 +13,11 @@ import os
 import re
 import sys
 from array import array
-from collections.abc import Iterable
+from collections.abc import Callable
 
-# Two white-space characters in a row, or one other than space and newline:
-# such texts are cut into units by pattern instead of by plain splitting.
-_SPACING = re.compile(r"\s\s|[^\S\n ]")
+from revlens.llm.batches import kept_in_worker
+
+# Units of texts whose spaces stand next to other white space.
 _UNITS = re.compile(r" ?\S+|\s+(?!\S)|\s+")
 # Python calls these four white space, the tokenizer does not.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
@@ -26,7 +26,7 @@ _SEPARATORS = re.compile("[\x1c-\x1f]")
 # just these two.  Most units are of this kind and need no search for split points.
 SIMPLE_UNIT = re.compile(r"([A-Za-zÀ-ÖØ-öø-ɏ]*)([!-&(-/:-@\[-`{-~]*)")
 
-MAX_UNITS = 600_000  # cached units per worker, about 120 MB; a full cache starts afresh
+MAX_UNITS = 600_000  # cached units per worker, about 120 MB
 MAX_UNIT_CHARS = 64  # longer units hardly repeat and are not kept
 
 
@@ -48,117 +48,121 @@ def packed(ids: list[int]) -> bytes:
     return numbers.tobytes()
 
 
+class UnitCache(dict):
+    """Values by text, made by ``make`` when first looked up, in two halves.
+
+    New entries go to the younger half.  Once that is full it becomes the older
+    one, whose entries return when they are used again: what is frequent stays,
+    and the rest is dropped after a while.  ``always`` holds values kept beside them.
+    """
+
+    def __init__(self, make: Callable[[str], object], limit: int):
+        self.make, self.half = make, limit // 2
+        self.older: dict[str, object] = {}
+        self.always: dict[str, object] = {}
+
+    def __missing__(self, text: str):
+        value = self.older.get(text)
+        if value is None:
+            value = self.always.get(text)
+        if value is None:
+            value = self.make(text)
+        if len(text) <= MAX_UNIT_CHARS:
+            if len(self) >= self.half:
+                self.older = dict(self)
+                self.clear()
+            self[text] = value
+        return value
+
+
+class _Loose(Exception):
+    """A space stands next to other white space, with which it may share a token."""
+
+
 class UnitEncoder:
     """Token ids of texts as little-endian 32-bit integers.
 
-    ``value`` turns the ids of a unit into what is cached and later joined or
-    summed by the caller.
+    ``value`` turns the ids of a unit into what is cached instead, and ``total``
+    joins such values, which can also be added.
     """
 
-    def __init__(self, path: str, value=packed):
+    def __init__(self, path: str, value=packed, total=b"".join):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.value = value
+        self.value, self.total = value, total
         self.specials = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.model = self.tokenizer.model
-        self.marks = functools.lru_cache(maxsize=10_000)(self.model_ids)
-        self.spaced: dict[str, object] = {}  # by the unit without the space before it
-        self.bare: dict[str, object] = {}
-        self.known: dict[str, object] = {}
-
-    def start_from(self, known: dict[str, object]) -> None:
-        """Take over values of frequent units, which then stay when the cache starts afresh."""
-        if self.known is not known:
-            self.known = known
-            self.spaced.update(known)
-
-    def whole(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
-
-    def model_ids(self, part: str) -> list[int]:
-        """Ids of a part that the tokenizer would not split further."""
-        letters = part.encode().decode("latin-1").translate(BYTE_LETTERS)
-        return [token.id for token in self.model.tokenize(letters)]
-
-    def unit(self, text: str) -> list[int]:
-        """Ids of one unit, given with its space."""
-        if text.isalpha() and text.isascii():
-            return [token.id for token in self.model.tokenize(text)]
-        space = text[:1] == " "
-        if text[space:].isalpha() and text.isascii():
-            return [token.id for token in self.model.tokenize("Ġ" + text[1:])]
-        simple = SIMPLE_UNIT.fullmatch(text, space)
-        if not simple or len(text) == space:
-            return self.whole(text)
+        self.marks = functools.lru_cache(maxsize=10_000)(self.whole)
+        self.newline = self.whole("\n")
+        self.words = UnitCache(self.word, MAX_UNITS)  # after a space
+        self.starts = UnitCache(self.line_start, MAX_UNITS // 8)
+        self.runs = UnitCache(self.run, MAX_UNITS // 8)
+
+    def whole(self, text: str):
+        """Value of a text that is given to the tokenizer as it is."""
+        return self.value(self.tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def unit(self, text: str, space: str):
+        """Value of a unit without white space, after a space or none."""
+        simple = SIMPLE_UNIT.fullmatch(text)
+        if not simple or not simple[1]:
+            return self.whole(" " + text if space else text)
         word, marks = simple.groups()
-        if not word:
-            return self.marks(text)
-        ids = self.model_ids(text[:space] + word)
-        return ids + self.marks(marks) if marks else ids
-
-    def plain(self, text: str) -> bool:
-        """False for texts with special tokens or rare separators, which are encoded whole."""
-        return not (any(s in text for s in self.specials) or _SEPARATORS.search(text))
-
-    def units(self, text: str) -> tuple[list[list[str]], bool]:
-        """Lines of units, and whether single newlines and spaces alone part them."""
-        if _SPACING.search(text):
-            return [_UNITS.findall(text)], False
-        return [line.split(" ") for line in text.split("\n")], True
-
-    def learn(self, spaced: Iterable[str], bare: Iterable[str]) -> None:
-        """Encode the units that the caches lack."""
-        if len(self.spaced) + len(self.bare) > MAX_UNITS:
-            self.spaced = dict(self.known)
-            self.bare.clear()
-        for unit in spaced:
-            if unit not in self.spaced:
-                self.spaced[unit] = self.value(self.unit(" " + unit))
-        for unit in bare:
-            if unit not in self.bare:
-                self.bare[unit] = self.value(self.unit(unit))
-
-    def forget_long(self) -> None:
-        for cache in (self.spaced, self.bare):
-            for unit in [u for u in cache if len(u) > MAX_UNIT_CHARS]:
-                del cache[unit]
-
-    def split(self, texts: list[str]) -> list[tuple[list[list[str]], bool] | None]:
-        """Units of each text, all of them learnt; None where a text is encoded whole."""
-        found = [self.units(t) if self.plain(t) else None for t in texts]
-        spaced: set[str] = set()
-        bare: set[str] = {"\n"}
-        for cut in filter(None, found):
-            lines, even = cut
-            if even:
+        if marks:  # the word may be known without them
+            return (self.words[word] if space else self.unit(word, space)) + self.marks(marks)
+        letters = word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_LETTERS)
+        return self.value([token.id for token in self.model.tokenize(space + letters)])
+
+    def word(self, text: str):
+        """Value of what follows a space, up to the next one."""
+        if text.isascii() and text.isalpha():
+            return self.value([token.id for token in self.model.tokenize("Ġ" + text)])
+        return self.lines(text) if "\n" in text else self.unit(tight(text), "Ġ")
+
+    def line_start(self, text: str):
+        return self.unit(tight(text), "")
+
+    def lines(self, text: str):
+        first, *rest = text.split("\n")
+        value = self.words[first]
+        for line in rest:
+            value = value + self.newline + self.starts[line]
+        return value
+
+    def run(self, text: str):
+        """Value of a unit as the pattern cuts it: white space, or a word with the space before it."""
+        if text.isspace():
+            return self.whole(text)
+        return self.unit(text[1:], "Ġ") if text[0] == " " else self.unit(text, "")
+
+    def encode(self, text: str):
+        """Value of a whole text."""
+        if not any(special in text for special in self.specials):
+            first, *rest = text.split(" ")
+            try:
+                start, *lines = first.split("\n")
+                head = [self.starts[start]]
                 for line in lines:
-                    spaced.update(line[1:])
-                    bare.add(line[0])
-            else:
-                bare.update(lines[0])
-        self.learn(spaced, bare)
-        return found
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        out = []
-        for text, cut in zip(texts, self.split(texts), strict=True):
-            if cut is None:
-                out.append(self.value(self.whole(text)))
-            elif cut[1]:
-                out.append(self.bare["\n"].join(
-                    [self.bare[line[0]] + b"".join(map(self.spaced.__getitem__, line[1:]))
-                     for line in cut[0]]))
-            else:
-                out.append(b"".join(map(self.bare.__getitem__, cut[0][0])))
-        self.forget_long()
-        return out
-
-
-@functools.lru_cache(maxsize=1)
+                    head += self.newline, self.starts[line]
+                return self.total([*head, *map(self.words.__getitem__, rest)])
+            except _Loose:
+                if not _SEPARATORS.search(text):
+                    return self.total(map(self.runs.__getitem__, _UNITS.findall(text)))
+        return self.whole(text)
+
+
+def tight(text: str) -> str:
+    """The text itself, which must not be empty or have white space at an end."""
+    if not text or text[0].isspace() or text[-1].isspace():
+        raise _Loose
+    return text
+
+
+@kept_in_worker
 def unit_encoder(path: str) -> UnitEncoder:
     """The worker's encoder, kept between tasks."""
     return UnitEncoder(path)
