@@ -18,11 +18,10 @@ import re
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from revlens.llm.batches import map_texts
-from revlens.llm.unit_encoder import BYTE_LETTERS, SIMPLE_UNIT
+from revlens.llm.batches import kept_in_worker, map_texts
+from revlens.llm.unit_encoder import BYTE_LETTERS, SIMPLE_UNIT, UnitCache
 
-MAX_WORDS = 150_000  # cached per worker, about 50 MB; a full cache starts afresh
-MAX_WORD_CHARS = 64  # longer ones hardly repeat and are not kept
+MAX_WORDS = 500_000  # cached per worker, about 160 MB
 _END = "\0"  # stands for the end-of-word suffix, as one letter
 # Python calls these four white space, the tokenizer does not.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
@@ -87,17 +86,22 @@ class PrefixEncoder:
 
     def encode(self, word: str) -> list[int]:
         """Ids of one word, given in the vocabulary's byte letters."""
-        last: list[tuple[int, int] | None] = [None] * (len(word) + 2)
+        keeps_border = self.keeps_border
+        n = len(word) + 1
+        last: list[int | None] = [None] * (n + 1)  # token at the end of every prefix
+        sizes = [0] * (n + 1)
         for end, (size, token) in self.automaton.iter(word + _END):
-            start = end + 1 - size
-            if last[end + 1] is None and (not start or (
-                    last[start] and self.keeps_border(last[start][1], token))):
-                last[end + 1] = start, token
-        at, ids = len(word) + 1, []
-        while at:
-            at, token = last[at]
-            ids.append(token)
-        return ids[::-1]
+            if last[end + 1] is None:
+                start = end + 1 - size
+                if not start or ((before := last[start]) is not None and keeps_border(before, token)):
+                    last[end + 1] = token
+                    sizes[end + 1] = size
+        ids = []
+        while n:
+            ids.append(last[n])
+            n -= sizes[n]
+        ids.reverse()
+        return ids
 
 
 class TextCoder:
@@ -113,18 +117,27 @@ class TextCoder:
         self.encoder.tokens |= {i: content for content, i in added.items()}
         self.added = added
         self.special = re.compile("(" + "|".join(map(re.escape, added)) + ")")
-        self.piece = functools.lru_cache(maxsize=1 << 17)(self.encoder.encode)
-        self.ids: dict[str, str] = {}
-        self.decoded: dict[str, str] = {}
+        self.marks = functools.lru_cache(maxsize=10_000)(self.piece)
+        self.words = UnitCache(self.word, MAX_WORDS)
 
-    def word_ids(self, word: str) -> list[int]:
+    def written(self, ids: list[int]) -> tuple[str, str]:
+        """Ids in decimal and what they stand for, each parted by spaces."""
+        return " ".join(map(str, ids)), " ".join([self.encoder.tokens[i] for i in ids])
+
+    def piece(self, letters: str) -> tuple[str, str]:
+        return self.written(self.encoder.encode(letters))
+
+    def word(self, word: str) -> tuple[str, str]:
+        """What is written for one word of a text."""
         simple = SIMPLE_UNIT.fullmatch(word)
         if simple and "İ" not in word:  # whose lower case is a letter and a mark
             # Lower-casing is all that normalisation does to Latin letters and marks.
             letters, marks = simple.groups()
-            letters = letters.lower().encode().decode("latin-1").translate(BYTE_LETTERS)
-            found = self.piece(letters) if letters else []
-            return found + self.piece(marks) if marks else found
+            lower = letters.lower()
+            if not marks and lower == letters:
+                return self.piece(letters.encode().decode("latin-1").translate(BYTE_LETTERS))
+            parts = ([self.words[lower]] if lower else []) + ([self.marks(marks)] if marks else [])
+            return " ".join([ids for ids, _ in parts]), " ".join([text for _, text in parts])
         found: list[int] = []
         for part in self.special.split(word):
             if part in self.added:
@@ -132,28 +145,18 @@ class TextCoder:
             elif part:
                 plain = self.normalizer.normalize_str(part)
                 for letters, _ in self.splitter.pre_tokenize_str(plain):
-                    found += self.piece(letters)
-        return found
+                    found += self.encoder.encode(letters)
+        return self.written(found)
 
     def code(self, text: str) -> tuple[int, str, str]:
         """Number of tokens, ids in decimal and decoded text, both parted by spaces."""
         words = _WORDS.findall(text) if _SEPARATORS.search(text) else text.split()
-        for word in set(words).difference(self.ids):
-            ids = self.word_ids(word)
-            self.ids[word] = " ".join(map(str, ids))
-            self.decoded[word] = " ".join([self.encoder.tokens[i] for i in ids])
-        ids = " ".join(filter(None, map(self.ids.__getitem__, words)))
-        decoded = " ".join(filter(None, map(self.decoded.__getitem__, words)))
-        if len(self.ids) > MAX_WORDS:
-            self.ids.clear()
-            self.decoded.clear()
-        elif len(text) > MAX_WORD_CHARS and max(map(len, words), default=0) > MAX_WORD_CHARS:
-            for word in [w for w in set(words) if len(w) > MAX_WORD_CHARS]:
-                del self.ids[word], self.decoded[word]
-        return ids.count(" ") + bool(ids), ids, decoded
-
-
-@functools.lru_cache(maxsize=1)
+        found = [both for both in map(self.words.__getitem__, words) if both[0]]
+        ids = " ".join([ids for ids, _ in found])
+        return ids.count(" ") + bool(ids), ids, " ".join([decoded for _, decoded in found])
+
+
+@kept_in_worker
 def _text_coder(path: str) -> TextCoder:
     return TextCoder(path)
 
