@@ -17,12 +17,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revlens.llm.batches import map_texts, pieces, texts_of
+from revlens.llm.batches import free_worker, map_texts, pieces, texts_of
 from revlens.llm.ngrams import BUCKETS, buckets, number_words
 
 # Ordinary text scores near 0 whatever its language; symbol-laden, shouting or
 # list-like text is much rarer in trusted documents and scores below -1.
 THRESHOLD = -0.25
+# Trusted documents that the target side is counted from.  Their ids are sent to the texts,
+# which stay where they are; the corpus side counts every document.
+MAX_TRUSTED = 20_000
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 _SYMBOLS = "#*$%&|<>"
@@ -31,16 +34,19 @@ _WORD = re.compile(r"[^\x20\x09-\x0D]")
 
 
 def count_ngrams(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id",
-                 text_col: str = "text") -> tuple[np.ndarray, np.ndarray]:
+                 text_col: str = "text", max_trusted: int = MAX_TRUSTED) -> tuple[np.ndarray, np.ndarray]:
     """n-gram counts per bucket over all documents and over those whose id is in ``trusted``.
 
-    Each task sums its own documents first; only its non-empty buckets move.
+    Of more than ``max_trusted`` trusted ids a fixed random choice counts.  Each
+    task sums its own documents first; only its non-empty buckets move.
     """
+    ids = trusted.select(F.col(id_col).cast("bigint").alias("doc_id")).distinct()
+    chosen = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_trusted)
     marked = texts_of(docs, id_col, text_col).join(
-        trusted.select(F.col(id_col).cast("bigint").alias("doc_id"),
-                       F.lit(True).alias("trusted")).distinct(), "doc_id", "left")
+        F.broadcast(chosen.withColumn("trusted", F.lit(True))), "doc_id", "left")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_worker()
         sums = np.zeros((2, BUCKETS), dtype=np.int64)
         for batch in pieces(batches, "text"):
             found: tuple[list, list] = ([], [])
