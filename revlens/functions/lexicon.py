@@ -13,6 +13,8 @@ Fold rules:
 * a token is a positive hit when it starts with a positive entry and a
   negative hit when it starts with a negative entry (both may apply);
 * inside a window each hit counts for the opposite side.
+
+As an option, contractions with "n't" ("don't", "isn't") count as cues too.
 """
 
 from __future__ import annotations
@@ -42,9 +44,19 @@ _POSITIVE_RE = "^(?:" + "|".join(POSITIVE_WORDS) + ")"
 _NEGATIVE_RE = "^(?:" + "|".join(NEGATIVE_WORDS) + ")"
 
 
-def lexicon_tokens(text: Column) -> Column:
-    """Tokens of a text in order, as the lexicon rule sees them."""
-    return F.regexp_extract_all(F.lower(text), F.lit(TOKEN_PATTERN), 0)
+# Letters that end in n, a straight apostrophe and a lone t.
+CONTRACTION_PATTERN = "[a-z]+n't(?![a-z])"
+
+
+def lexicon_tokens(text: Column, contractions: bool = False) -> Column:
+    """Tokens of a text in order, as the lexicon rule sees them.
+
+    With ``contractions`` each "n't" form becomes one cue instead of two words.
+    """
+    lower = F.lower(text)
+    if contractions:
+        lower = F.regexp_replace(lower, CONTRACTION_PATTERN, NEGATION_CUES[0])
+    return F.regexp_extract_all(lower, F.lit(TOKEN_PATTERN), 0)
 
 
 # The fold state is one long: positive hits times 2^32, plus negative hits
@@ -55,7 +67,7 @@ _NEG_UNIT = 16
 _NEG_MASK = (1 << 28) - 1
 
 
-def polarity_packed(text: Column) -> Column:
+def polarity_packed(text: Column, contractions: bool = False) -> Column:
     """Positive and negative hits with negation, packed in one long; null text gives 0.
 
     Decode with ``packed_positive`` and ``packed_negative`` in a later
@@ -71,7 +83,8 @@ def polarity_packed(text: Column) -> Column:
                 .when(tok.isin(*NEGATION_CUES), acc - window + NEGATION_WIDTH)
                 .otherwise(acc + F.when(window > 0, flipped).otherwise(plain)))
 
-    return F.aggregate(lexicon_tokens(F.coalesce(text, F.lit(""))), F.lit(0).cast("long"), step)
+    tokens = lexicon_tokens(F.coalesce(text, F.lit("")), contractions)
+    return F.aggregate(tokens, F.lit(0).cast("long"), step)
 
 
 def packed_positive(packed: Column) -> Column:

@@ -141,3 +141,19 @@ def user_timeline(clean: DataFrame, users=None) -> DataFrame:
     numbered = number_within(timed, ["user_id"],
                              [F.col("review_time"), F.col("parent_asin"), F.col("rating")])
     return numbered.select("user_id", "seq", "review_time", "parent_asin", "rating")
+
+
+def reviewer_retention(df: DataFrame, since: int = 2005) -> DataFrame:
+    """(first_year, year, users, cohort_users, retention): who still writes in later years.
+
+    A user's years are few, so they are gathered per user before anything is counted.
+    """
+    active = with_review_time(df.filter(F.col("user_id").isNotNull()), largest=df.select(F.max("ts_epoch")).scalar())
+    years = (active.select("user_id", F.year("review_time").alias("year")).filter(F.col("year") >= since)
+             .groupBy("user_id").agg(F.collect_set("year").alias("years")))
+    counts = (years.select(F.array_min("years").alias("first_year"), F.explode("years").alias("year"))
+              .groupBy("first_year", "year").agg(F.count(F.lit(1)).alias("users")))
+    # One row per pair of years is left for the window.
+    cohort = F.first("users").over(Window.partitionBy("first_year").orderBy("year"))
+    return counts.select("first_year", "year", "users", cohort.alias("cohort_users"),
+                         (F.col("users") / cohort).alias("retention"))

@@ -190,10 +190,19 @@ def helpful_vote_buckets(df: DataFrame, buckets=VOTE_BUCKETS) -> DataFrame:
     ).select(F.col("bucket_order").cast("int"), "bucket", F.col("reviews").cast("long"))
 
 
+def with_text_length(df: DataFrame) -> DataFrame:
+    """Add ``text_length``, the text's code points; a null text has none."""
+    return df.withColumn("text_length", F.coalesce(text_length(F.col("text")), F.lit(0)))
+
+
+def _measured(df: DataFrame) -> DataFrame:
+    return df if "text_length" in df.columns else with_text_length(df)
+
+
 def length_by_rating(df: DataFrame) -> DataFrame:
     """Mean text length in code points per rating, rounded half to even."""
-    return (df.groupBy("rating")
-            .agg(F.avg(text_length(F.col("text"))).alias("_mean"), _count().alias("reviews"))
+    return (_measured(df).groupBy("rating")
+            .agg(F.avg("text_length").alias("_mean"), _count().alias("reviews"))
             .select("rating", star_label(F.col("rating")).alias("star"),
                     F.bround("_mean", 0).alias("avg_length"), "reviews"))
 
@@ -215,9 +224,9 @@ def length_histogram(df: DataFrame, max_length: int = 3000, max_bins: int = 40)
     """Equal-width histogram of text lengths; longer texts are left out, not clamped."""
     width = histogram_width(max_length, max_bins)
     last_start = (math.ceil(max_length / width) - 1) * width
-    length = text_length(F.col("text"))
+    length = F.col("text_length")
     start = F.least(F.floor(length / width) * width, F.lit(last_start)).cast("long")
-    return (df.filter(length <= max_length)
+    return (_measured(df).filter(length <= max_length)
             .groupBy(start.alias("bin_start")).agg(_count().alias("reviews"))
             .select("bin_start", (F.col("bin_start") + width).cast("long").alias("bin_end"),
                     "reviews"))

@@ -14,17 +14,27 @@ from revlens.functions.labels import star_number
 from revlens.operators.reports import row_total
 
 
-def polarity_hits(df: DataFrame, text: str = "text") -> DataFrame:
-    """Add ``pos_hits`` and ``neg_hits`` for the text column."""
-    return (df.withColumn("_hits", lexicon.polarity_packed(F.col(text)))
+def polarity_hits(df: DataFrame, text: str = "text", contractions: bool = False) -> DataFrame:
+    """Add ``pos_hits`` and ``neg_hits`` for the text column.
+
+    ``contractions`` makes "don't" and its like negate what follows.
+    """
+    return (df.withColumn("_hits", lexicon.polarity_packed(F.col(text), contractions))
             .withColumn("pos_hits", lexicon.packed_positive(F.col("_hits")))
             .withColumn("neg_hits", lexicon.packed_negative(F.col("_hits")))
             .drop("_hits"))
 
 
-def score_sentiment(df: DataFrame, text: str = "text") -> DataFrame:
+def with_hits(df: DataFrame, text: str = "text", contractions: bool = False) -> DataFrame:
+    """``df`` with its hits, which are counted only if they are not there yet."""
+    if {"pos_hits", "neg_hits"} <= set(df.columns):
+        return df
+    return polarity_hits(df, text, contractions)
+
+
+def score_sentiment(df: DataFrame, text: str = "text", contractions: bool = False) -> DataFrame:
     """Add ``sentiment`` and ``confidence``; null or blank text is Neutral 0.48."""
-    hits = polarity_hits(df, text)
+    hits = with_hits(df, text, contractions)
     pos, neg = F.col("pos_hits"), F.col("neg_hits")
     return (hits.withColumn("sentiment", lexicon.sentiment_label(pos, neg))
             .withColumn("confidence", lexicon.sentiment_confidence(pos, neg)))
@@ -33,23 +43,20 @@ def score_sentiment(df: DataFrame, text: str = "text") -> DataFrame:
 def sentiment_vs_prior(clean: DataFrame) -> DataFrame:
     """Each review's positive lean beside the share of all reviews rated 4 or more."""
     prior = clean.select(F.try_divide(F.count_if(F.col("rating") >= 4), F.count(F.lit(1)))).scalar()
-    hits = polarity_hits(clean)
-    return hits.select("review_id",
-                       lexicon.positive_lean(F.col("pos_hits"), F.col("neg_hits"))
-                       .alias("positive_lean"),
-                       prior.cast("double").alias("prior"))
+    return with_hits(clean).select("review_id",
+                                   lexicon.positive_lean(F.col("pos_hits"), F.col("neg_hits"))
+                                   .alias("positive_lean"), prior.cast("double").alias("prior"))
 
 
 def sentiment_distribution(df: DataFrame) -> DataFrame:
     """Rows per predicted sentiment."""
-    return (score_sentiment(df.select("text")).groupBy("sentiment")
+    return (score_sentiment(df).groupBy("sentiment")
             .agg(F.count(F.lit(1)).alias("reviews")))
 
 
 def sentiment_by_rating(df: DataFrame) -> DataFrame:
     """Rows per (star, predicted sentiment)."""
-    scored = score_sentiment(df.select("rating", "text"))
-    return (scored.groupBy(star_number(F.col("rating")).alias("star"), "sentiment")
+    return (score_sentiment(df).groupBy(star_number(F.col("rating")).alias("star"), "sentiment")
             .agg(F.count(F.lit(1)).alias("reviews")))
 
 
@@ -57,3 +64,17 @@ def sentiment_shares(df: DataFrame) -> DataFrame:
     """Share of each predicted sentiment, for comparing a sample with the whole table."""
     dist = sentiment_distribution(df)
     return dist.withColumn("share", F.col("reviews") / row_total(df))
+
+
+def contraction_effect(df: DataFrame) -> DataFrame:
+    """Rows per (rating, label, label_contractions): labels without and with the contraction rule."""
+    return df.groupBy("rating", "label", "label_contractions").agg(F.count(F.lit(1)).alias("reviews"))
+
+
+def with_both_labels(df: DataFrame) -> DataFrame:
+    """Add ``label`` and ``label_contractions``, the sentiment without and with the contraction rule."""
+    hits = polarity_hits(df).withColumnsRenamed({"pos_hits": "_pos", "neg_hits": "_neg"})
+    hits = polarity_hits(hits, contractions=True)
+    return (hits.withColumn("label", lexicon.sentiment_label(F.col("_pos"), F.col("_neg")))
+            .withColumn("label_contractions", lexicon.sentiment_label(F.col("pos_hits"), F.col("neg_hits")))
+            .drop("_pos", "_neg", "pos_hits", "neg_hits"))

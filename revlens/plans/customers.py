@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.operators import customers
-from revlens.plans.inputs import clean_rows, table
+from revlens.plans.inputs import clean_rows, raw_reviews, table
 from revlens.plans.sql import over_clean
 from revlens.session import new_run_dir, stored
 from revlens.sources.tables import write_table
@@ -118,6 +118,11 @@ def customer_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
+def reviewer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Of the reviewers who began in a year, how many still write in each later year."""
+    return customers.reviewer_retention(raw_reviews(spark, tables_dir).select("user_id", "ts_epoch"))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 # Outer white space as Spark's Unicode-aware \s sees it.
@@ -181,3 +186,15 @@ SELECT user_id,
        review_time, parent_asin, rating
 FROM timed WHERE review_time IS NOT NULL
 """, _PER_USER_TIME)
+
+ACTIVE_YEARS_SQL = """
+WITH active AS (
+  SELECT DISTINCT user_id, year(make_timestamp(ts_epoch * CASE WHEN top > 1000000000000 THEN 1000 ELSE 1000000 END)) AS year
+  FROM reviews, (SELECT max(ts_epoch) AS top FROM reviews) WHERE user_id IS NOT NULL AND ts_epoch IS NOT NULL),
+firsts AS (SELECT user_id, min(year) AS first_year FROM active WHERE year >= 2005 GROUP BY user_id),
+cohorts AS (SELECT first_year, count(*) AS n FROM firsts GROUP BY first_year)
+SELECT first_year::INTEGER AS first_year, year::INTEGER AS year, count(*) AS users,
+       any_value(n) AS cohort_users, count(*) / any_value(n) AS retention
+FROM active JOIN firsts USING (user_id) JOIN cohorts USING (first_year)
+WHERE year >= 2005 GROUP BY first_year, year
+"""

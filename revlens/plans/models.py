@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from revlens.operators import classifiers, clustering, evaluation, features, sampling, sentiment
 from revlens.operators.recommender import MAX_ITER, RANK, REG_PARAM, RatingModel, fit_als
 from revlens.plans.inputs import clean_rows, table
-from revlens.plans.sentiment import hits_sql
+from revlens.plans.sentiment import hits_sql, scored_rows
 from revlens.plans.sql import over_clean
 from revlens.session import new_run_dir, stored
 from revlens.sources.tables import ROW_IDENTITY, drop_row_identity, write_table
@@ -367,8 +367,7 @@ def rating_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def classification_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accuracy and weighted F1 of lexicon sentiment as a predictor of the positive label."""
-    clean = features.label_positive(clean_rows(spark, tables_dir).select("rating", "text"))
-    scored = sentiment.score_sentiment(clean)
+    scored = sentiment.score_sentiment(features.label_positive(scored_rows(spark, tables_dir, ["rating"])))
     preds = scored.withColumn("prediction",
                               F.when(F.col("sentiment") == "Positive", 1.0).otherwise(0.0))
     return evaluation.classification_metrics(preds)

@@ -92,12 +92,14 @@ def helpful_vote_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def length_by_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean text length in code points per rating, rounded half to even."""
-    return reports.length_by_rating(clean_rows(spark, tables_dir))
+    return reports.length_by_rating(clean_rows(spark, tables_dir, ["rating", "text_length"],
+                                               prepare=reports.with_text_length))
 
 
 def length_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Histogram of clean text lengths up to 3,000 in 100-wide bins."""
-    return reports.length_histogram(clean_rows(spark, tables_dir))
+    return reports.length_histogram(clean_rows(spark, tables_dir, ["text_length"],
+                                               prepare=reports.with_text_length))
 
 
 def rating_by_verified(spark: SparkSession, tables_dir: str) -> DataFrame:

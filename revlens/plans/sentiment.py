@@ -15,6 +15,12 @@ from revlens.sources.tables import drop_row_identity
 SAMPLE_SIZE = 1000
 
 
+def scored_rows(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Lexicon hits of clean reviews beside the named columns; texts stay where they are read."""
+    return clean_rows(spark, tables_dir, [*(columns or []), "pos_hits", "neg_hits"],
+                      prepare=sentiment.polarity_hits)
+
+
 def polarity_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Positive and negative lexicon hits of every raw review."""
     reviews = raw_reviews(spark, tables_dir).select("review_id", "text")
@@ -35,22 +41,29 @@ def predict_sentiment_requests(spark: SparkSession, tables_dir: str) -> DataFram
 
 def sentiment_vs_prior(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each clean review's positive lean beside the share of clean reviews rated 4+."""
-    return sentiment.sentiment_vs_prior(clean_rows(spark, tables_dir))
+    return sentiment.sentiment_vs_prior(scored_rows(spark, tables_dir, ["review_id", "rating"]))
 
 
 def sentiment_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean reviews per predicted sentiment over the whole table."""
-    return sentiment.sentiment_distribution(clean_rows(spark, tables_dir))
+    return sentiment.sentiment_distribution(scored_rows(spark, tables_dir))
 
 
 def sentiment_by_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean reviews per (star, predicted sentiment)."""
-    return sentiment.sentiment_by_rating(clean_rows(spark, tables_dir))
+    return sentiment.sentiment_by_rating(scored_rows(spark, tables_dir, ["rating"]))
 
 
 def sentiment_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of each predicted sentiment over all clean reviews."""
-    return sentiment.sentiment_shares(clean_rows(spark, tables_dir))
+    return sentiment.sentiment_shares(scored_rows(spark, tables_dir))
+
+
+def contraction_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How clean reviews' labels change, per rating, when "don't" and its like negate."""
+    labels = ["label", "label_contractions"]
+    return sentiment.contraction_effect(clean_rows(spark, tables_dir, ["rating", *labels],
+                                                   prepare=sentiment.with_both_labels))
 
 
 def sample_sentiment_report(spark: SparkSession, tables_dir: str, n: int = SAMPLE_SIZE,
@@ -142,3 +155,18 @@ STAR_SENTIMENT_COUNTS_SQL = over_clean(f"""
 SELECT CAST(trunc(key) AS INTEGER) AS star, {_LABEL} AS sentiment, count(*) AS reviews
 FROM hits GROUP BY 1, 2
 """, hits_sql("clean", "rating"))
+
+_UNCONTRACTED = "regexp_replace(lower(text), '[a-z]+n''t([^a-z]|$)', 'not\\1', 'g')"
+
+
+def _labels_sql(text: str) -> str:
+    source = f"(SELECT n, {text} AS text FROM numbered)"
+    return f"(WITH {hits_sql(source, 'n').strip()} SELECT key AS n, {_LABEL} AS label FROM hits)"
+
+
+CONTRACTION_LABELS_SQL = over_clean(f"""
+SELECT r.rating, a.label, b.label AS label_contractions, count(*) AS reviews
+FROM numbered r JOIN {_labels_sql("text")} a ON a.n = r.n
+                JOIN {_labels_sql(_UNCONTRACTED)} b ON b.n = r.n
+GROUP BY ALL
+""", "numbered AS MATERIALIZED (SELECT row_number() OVER () AS n, rating, text FROM clean)")

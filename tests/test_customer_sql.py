@@ -13,6 +13,7 @@ CASES = [
     (jobs.user_top_products, jobs.USER_FAVOURITES_SQL),
     (jobs.top_products_for_requests, jobs.REQUEST_FAVOURITES_SQL),
     (jobs.user_timeline, jobs.USER_TIMELINE_SQL),
+    (jobs.reviewer_retention, jobs.ACTIVE_YEARS_SQL),
 ]
 
 

@@ -12,6 +12,7 @@ CASES = [
     (jobs.sentiment_vs_prior, jobs.LEAN_AND_PRIOR_SQL),
     (jobs.sentiment_distribution, jobs.CLEAN_SENTIMENT_COUNTS_SQL),
     (jobs.sentiment_by_rating, jobs.STAR_SENTIMENT_COUNTS_SQL),
+    (jobs.contraction_effect, jobs.CONTRACTION_LABELS_SQL),
 ]
 
 
