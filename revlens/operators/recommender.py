@@ -7,10 +7,16 @@ encoded and products decoded by joins, never by driver-side lists.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revlens.operators.best_products import best_products
+
 RANK = 10
 REG_PARAM = 0.1
 MAX_ITER = 10
@@ -70,20 +76,62 @@ class RatingModel:
         """
         if k < 1:
             raise ValueError("k must be at least 1")
-        if users is None:
-            recs = self.als.recommendForAllUsers(k)
-        else:
-            wanted = self.encode_users(users.select("user_id").distinct())
-            recs = self.als.recommendForUserSubset(
-                wanted.select(F.col("user_idx")), k)
-        flat = recs.select("user_idx", F.explode("recommendations").alias("_r")).select(
-            "user_idx", F.col("_r.product_idx").alias("product_idx"),
-            F.col("_r.rating").alias("_score"))
-        users_back = self.user_index.select(F.col("id").alias("user_id"),
-                                            F.col("idx").alias("user_idx"))
-        products_back = self.product_index.select(F.col("id").alias("parent_asin"),
-                                                  F.col("idx").alias("product_idx"))
-        decoded = flat.join(users_back, "user_idx").join(products_back, "product_idx")
-        order = Window.partitionBy("user_id").orderBy(F.desc("_score"), F.asc("parent_asin"))
-        return decoded.select("user_id", F.row_number().over(order).alias("rank"), "parent_asin",
-                              F.bround(F.col("_score").cast("double"), 2).alias("score"))
+        known = self.user_factors()
+        if users is not None:
+            known = known.join(users.select("user_id").distinct(), "user_id", "left_semi")
+        return best_products(known, self.product_factors(), k).withColumn("score", F.bround("score", 2))
+
+    def user_factors(self) -> DataFrame:
+        """(user_id, factors) of every trained user."""
+        return self._named(self.als.userFactors, self.user_index, "user_id")
+
+    def product_factors(self) -> DataFrame:
+        """(parent_asin, factors) of every trained product."""
+        return self._named(self.als.itemFactors, self.product_index, "parent_asin")
+
+    @staticmethod
+    def _named(factors: DataFrame, index: DataFrame, name: str) -> DataFrame:
+        ids = index.select(F.col("id").alias(name), "idx")
+        return factors.join(ids, factors["id"] == ids["idx"]).select(name, F.col("features").alias("factors"))
+
+    def recommend_unknown(self, ratings: DataFrame, k: int = TOP_K, reg: float = REG_PARAM) -> DataFrame:
+        """Top k products of users whom the model doesn't know: (user_id, rank, parent_asin, score).
+
+        ``ratings`` has user_id, parent_asin and rating.  A user's factors are those
+        that the training would give for these ratings with the products' factors
+        as they are.  Users without a rating of a known product get no rows.
+        """
+        strangers = ratings.join(self.user_factors().select("user_id"), "user_id", "left_anti")
+        return best_products(fold_in(strangers, self.product_factors(), self.als.rank, reg),
+                             self.product_factors(), k).withColumn("score", F.bround("score", 2))
+
+
+def fold_in(ratings: DataFrame, products: DataFrame, rank: int, reg: float = REG_PARAM) -> DataFrame:
+    """(user_id, factors) that fit the users' ratings best, given the products' factors.
+
+    With n ratings r of products p, factors x minimise the sum of (r - x.p)^2 plus
+    reg n |x|^2.  The sums that this needs are added up per user by Spark, in part
+    before the shuffle, so a user may have any number of ratings.
+    """
+    pairs = [(i, j) for i in range(rank) for j in range(i, rank)]
+    p = [F.col("factors")[i].cast("double") for i in range(rank)]
+    sums = (ratings.join(products, "parent_asin").groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.array(*[F.sum(p[i] * p[j]) for i, j in pairs]).alias("squares"),
+        F.array(*[F.sum(p[i] * F.col("rating").cast("double")) for i in range(rank)]).alias("rated")))
+
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, columns = np.array(pairs).T
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            squares = np.zeros((batch.num_rows, rank, rank))
+            squares[:, rows, columns] = np.array(batch.column("squares").flatten()).reshape(-1, len(pairs))
+            squares[:, columns, rows] = squares[:, rows, columns]
+            squares += reg * batch.column("n").to_numpy()[:, None, None] * np.eye(rank)
+            rated = np.array(batch.column("rated").flatten()).reshape(-1, rank, 1)
+            found = np.linalg.solve(squares, rated)[:, :, 0]
+            yield pa.RecordBatch.from_arrays([batch.column("user_id"), pa.array(found.tolist())],
+                                             ["user_id", "factors"])
+
+    return sums.mapInArrow(solve, "user_id string, factors array<double>")
