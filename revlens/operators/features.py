@@ -202,8 +202,9 @@ class ReviewFeaturizer:
         return cls(model, user_index, product_index)
 
     @staticmethod
-    def _with_indices(df: DataFrame, user_index: DataFrame, product_index: DataFrame) -> DataFrame:
-        indexed = attach_indices(df, user_index, product_index)
+    def _with_indices(df: DataFrame, user_index: DataFrame, product_index: DataFrame,
+                      how: str = "inner") -> DataFrame:
+        indexed = attach_indices(df, user_index, product_index, how)
         return (indexed.withColumn("user_id_index", F.col("user_idx").cast("double"))
                 .withColumn("product_id_index", F.col("product_idx").cast("double")))
 
@@ -213,6 +214,21 @@ class ReviewFeaturizer:
         return out.select("user_id", "parent_asin", "rating", "user_id_index",
                           "product_id_index", "tfidf_features", "features", *(keep or []))
 
+    def transform_new(self, df: DataFrame, key: str) -> DataFrame:
+        """``df`` with both feature vectors and both indices, also where user or product is unknown.
+
+        Such rows have a null index and an assembled vector that is not a number there.
+        ``key`` tells rows apart; indices are looked up without the text.
+        """
+        ids = self._with_indices(df.select(key, "user_id", "parent_asin"), self.user_index, self.product_index,
+                                 "left").select(key, "user_id_index", "product_id_index")
+        *text_stages, assembler = self.text_model.stages
+        found = df
+        for stage in text_stages:
+            found = stage.transform(found)
+        found = found.drop("tokens", "filtered", "raw_features").join(ids, key)
+        return assembler.copy({assembler.handleInvalid: "keep"}).transform(found)
+
     def save(self, path: str) -> str:
         """Save the text pipeline and both index tables under ``path``, replacing them."""
         self.text_model.write().overwrite().save(f"{path}/text_model")

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.operators import features, sampling
-from revlens.plans.inputs import clean_rows
+from revlens.operators.cleaning import KEY_COLUMNS, cast_rating, clean_reviews, fill_defaults
+from revlens.plans.inputs import clean_rows, raw_reviews
 from revlens.plans.sql import over_clean
-from revlens.session import new_run_dir
-from revlens.sources.tables import drop_row_identity, write_table
+from revlens.session import new_run_dir, stored
+from revlens.sources.tables import ROW_IDENTITY, drop_row_identity, write_table
 
 
 def label_positive(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,28 +49,26 @@ def hashed_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _term_counts(clean_rows(spark, tables_dir))
 
 
-def _tfidf(clean: DataFrame) -> DataFrame:
-    documents = clean.select(F.count(F.lit(1))).scalar()
-    return features.tfidf_weights(_term_counts(clean), documents)
-
-
 def tfidf_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Long form of TF-IDF weights over all clean reviews (slots in fewer than 5 get 0)."""
-    return _tfidf(clean_rows(spark, tables_dir))
+    """Long form of TF-IDF weights over all clean reviews (slots in fewer than 5 get 0).
+
+    The term counts are stored, as they are read for the slots' frequencies and for the weights.
+    """
+    documents = clean_rows(spark, tables_dir, ["review_id"]).count()
+    return features.tfidf_weights(stored(_term_counts(clean_rows(spark, tables_dir)), "terms"), documents)
 
 
 def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Long form of the 10,002-wide vector: TF-IDF weights, user and product index."""
-    clean = clean_rows(spark, tables_dir)
-    indexed = features.attach_indices(clean.select("review_id", "user_id", "parent_asin"),
-                                      features.id_index(clean, "user_id"),
-                                      features.id_index(clean, "parent_asin"))
-    return features.assembled_entries(_tfidf(clean), indexed)
+    ids = stored(clean_rows(spark, tables_dir, ["review_id", "user_id", "parent_asin"]), "review-ids")
+    indexed = features.attach_indices(ids, features.id_index(ids, "user_id"),
+                                      features.id_index(ids, "parent_asin"))
+    return features.assembled_entries(tfidf_weights(spark, tables_dir), indexed)
 
 
 def rating_triples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(user index, product index, rating) for every clean review."""
-    clean = clean_rows(spark, tables_dir)
+    clean = stored(clean_rows(spark, tables_dir, ["user_id", "parent_asin", "rating"]), "ratings")
     return features.rating_triples(clean, features.id_index(clean, "user_id"),
                                    features.id_index(clean, "parent_asin"))
 
@@ -80,7 +80,7 @@ def build_review_features(spark: SparkSession, tables_dir: str,
     Returns the written seven-column feature table.
     """
     run = out_dir or new_run_dir(spark, "features")
-    clean = clean_rows(spark, tables_dir, row_identity=True)
+    clean = stored(clean_rows(spark, tables_dir, row_identity=True), "feature-rows")
     featurizer = features.ReviewFeaturizer.fit(clean)
     featurizer.save(os.path.join(run, "feature_model"))
     table_path = os.path.join(run, "features")
@@ -88,26 +88,37 @@ def build_review_features(spark: SparkSession, tables_dir: str,
     return spark.read.parquet(table_path)
 
 
+def sampled_reviews(spark: SparkSession, tables_dir: str, draw: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The clean reviews that ``draw`` keeps, without activity counts.
+
+    The draw sees ids alone.  Texts are only fetched for the rows that it keeps.
+    """
+    raw = raw_reviews(spark, tables_dir, row_identity=True)
+    keys = raw.select("review_id", *KEY_COLUMNS, "rating", *ROW_IDENTITY)
+    kept = draw(clean_reviews(keys)).select(*ROW_IDENTITY)
+    return drop_row_identity(cast_rating(fill_defaults(raw)).join(kept, list(ROW_IDENTITY), "left_semi"))
+
+
 def sample_fraction(spark: SparkSession, tables_dir: str, fraction: float = 0.12,
                     seed: int = 42) -> DataFrame:
     """A seeded 12% Bernoulli sample of clean reviews."""
-    drawn = sampling.sample_fraction(clean_rows(spark, tables_dir, row_identity=True),
-                                     fraction, seed)
-    return drop_row_identity(drawn).select("review_id", "user_id", "parent_asin", "rating", "text")
+    drawn = sampled_reviews(spark, tables_dir, lambda keys: sampling.sample_fraction(keys, fraction, seed))
+    return drawn.select("review_id", "user_id", "parent_asin", "rating", "text")
 
 
 def sample_rows(spark: SparkSession, tables_dir: str, n: int = 1000, seed: int = 42) -> DataFrame:
     """Exactly n clean reviews drawn uniformly without replacement."""
     if not 500 <= n <= 5000:
         raise ValueError("n must lie in 500..5000")
-    drawn = sampling.sample_rows(clean_rows(spark, tables_dir, row_identity=True), n, seed)
-    return drop_row_identity(drawn).select("review_id", "rating", "text")
+    drawn = sampled_reviews(spark, tables_dir, lambda keys: sampling.sample_rows(keys, n, seed))
+    return drawn.select("review_id", "rating", "text")
 
 
 def train_test_split(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
     """Each clean review labelled train (80%) or test (20%) by a seeded draw."""
-    labelled = sampling.with_split(clean_rows(spark, tables_dir, row_identity=True),
-                                   (0.8, 0.2), seed)
+    keys = raw_reviews(spark, tables_dir, row_identity=True).select(
+        "review_id", *KEY_COLUMNS, "rating", *ROW_IDENTITY)
+    labelled = sampling.with_split(clean_reviews(keys), (0.8, 0.2), seed)
     return labelled.select("review_id", "split")
 
 

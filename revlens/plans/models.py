@@ -75,7 +75,8 @@ class RatingSetup:
         return RatingModel(model, self.user_index, self.product_index)
 
 
-def _rating_setup(spark: SparkSession, tables_dir: str) -> RatingSetup:
+def rating_setup(spark: SparkSession, tables_dir: str) -> RatingSetup:
+    """The training and test rows of the rating model over the clean reviews of a folder."""
     clean = clean_rows(spark, tables_dir, row_identity=True)
     return RatingSetup(stored(clean.select("review_id", "user_id", "parent_asin", "rating",
                                            *ROW_IDENTITY), "rating-rows"))
@@ -101,7 +102,7 @@ def rating_bias_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     One row: train_rows, test_rows, scored_rows, rmse, mean_rmse.
     """
-    setup = _rating_setup(spark, tables_dir)
+    setup = rating_setup(spark, tables_dir)
     rating = F.col("rating").cast("double")
     mean = F.lit(setup.train.agg(F.avg(rating)).first()[0])
     products = setup.train.groupBy("product_idx").agg((F.avg(rating) - mean).alias("product_bias"))
@@ -124,7 +125,7 @@ def train_rating_model(spark: SparkSession, tables_dir: str,
                        out_dir: str | None = None) -> DataFrame:
     """Fit the rating model, save it with its index tables, record the run, return metrics."""
     run = out_dir or new_run_dir(spark, "rating-model")
-    setup = _rating_setup(spark, tables_dir)
+    setup = rating_setup(spark, tables_dir)
     model = setup.fit()
     model.save(os.path.join(run, "rating_model"))
     metrics = _materialize(rating_model_metrics(setup, model), run, "metrics")
@@ -136,14 +137,14 @@ def train_rating_model(spark: SparkSession, tables_dir: str,
 
 def predict_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted rating of every held-out pair whose user and product were trained."""
-    setup = _rating_setup(spark, tables_dir)
+    setup = rating_setup(spark, tables_dir)
     model = setup.fit()
     return model.als.transform(setup.test).select("user_id", "parent_asin", "rating", "prediction")
 
 
 def recommend_products(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ten best-scoring products for every trained user."""
-    return _rating_setup(spark, tables_dir).fit().recommend(None, k)
+    return rating_setup(spark, tables_dir).fit().recommend(None, k)
 
 
 def recommend_for_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -154,7 +155,7 @@ def recommend_for_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
         .filter(F.col("user_id").isNotNull()) \
         .withColumn("k", F.least(F.greatest(F.coalesce(F.col("top_k"), F.lit(10)), F.lit(5)),
                                  F.lit(20)))
-    recs = _rating_setup(spark, tables_dir).fit().recommend(requests, 20)
+    recs = rating_setup(spark, tables_dir).fit().recommend(requests, 20)
     return (requests.select("request_id", "user_id", "k").join(recs, "user_id")
             .filter(F.col("rank") <= F.col("k"))
             .select("request_id", "user_id", "rank", "parent_asin", "score"))
@@ -168,14 +169,14 @@ def score_with_saved_models(spark: SparkSession, tables_dir: str,
     state, as a later job would.
     """
     run = out_dir or new_run_dir(spark, "saved-models")
-    clean = clean_rows(spark, tables_dir)
+    clean = stored(clean_rows(spark, tables_dir, row_identity=True), "clean-rows")
     features.ReviewFeaturizer.fit(clean).save(os.path.join(run, "feature_model"))
-    _rating_setup(spark, tables_dir).fit().save(os.path.join(run, "rating_model"))
+    RatingSetup(clean).fit().save(os.path.join(run, "rating_model"))
 
     later = spark.newSession()
     featurizer = features.ReviewFeaturizer.load(later, os.path.join(run, "feature_model"))
     model = RatingModel.load(later, os.path.join(run, "rating_model"))
-    rows = clean_rows(later, tables_dir).select("user_id", "parent_asin", "rating")
+    rows = clean_rows(later, tables_dir, ["user_id", "parent_asin", "rating"])
     indexed = features.attach_indices(rows, featurizer.user_index, featurizer.product_index)
     return model.als.transform(indexed).select("user_id", "parent_asin", "rating", "prediction")
 
@@ -195,7 +196,8 @@ def classifier_rows(clean: DataFrame, featurizer=None, identity=sampling.KEY):
     return features.label_positive(rows).withColumn("_identity", F.struct(*identity)), featurizer
 
 
-def _sampled_rows(spark: SparkSession, tables_dir: str):
+def sampled_rows(spark: SparkSession, tables_dir: str):
+    """``classifier_rows`` of the clean reviews of a folder, which are stored first."""
     return classifier_rows(stored(clean_rows(spark, tables_dir, row_identity=True), "text-rows"))
 
 
@@ -209,7 +211,7 @@ def _split(rows: DataFrame, seed: int, vector: str) -> tuple[DataFrame, DataFram
 
 def _train_one(spark: SparkSession, tables_dir: str, name: str, out_dir: str | None) -> DataFrame:
     """Fit one classifier, save it beside its feature transformer, return held-out predictions."""
-    rows, featurizer = _sampled_rows(spark, tables_dir)
+    rows, featurizer = sampled_rows(spark, tables_dir)
     train, test = _split(rows, CLASSIFIER_SPLIT_SEED, "tfidf_features")
     model = classifiers.ESTIMATORS[name]().fit(train)
     run = out_dir or new_run_dir(spark, name)
@@ -243,7 +245,7 @@ def _has_rows(df: DataFrame) -> bool:
     return len(df.take(1)) > 0
 
 
-def _classifier_runs(spark, rows, run_dir):
+def classifier_runs(spark, rows, run_dir):
     """Fit and save all three classifiers on one split; return (metrics rows, run records).
 
     With no training or no test rows nothing is fitted and nothing is recorded.
@@ -271,9 +273,9 @@ def _classifier_runs(spark, rows, run_dir):
 def train_review_classifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out accuracy and class-weighted F1 of the three text classifiers."""
     run = new_run_dir(spark, "classifiers")
-    rows, featurizer = _sampled_rows(spark, tables_dir)
+    rows, featurizer = sampled_rows(spark, tables_dir)
     featurizer.save(os.path.join(run, "feature_model"))
-    metric_parts, records = _classifier_runs(spark, rows, run)
+    metric_parts, records = classifier_runs(spark, rows, run)
     if records:
         runs = records[0]
         for r in records[1:]:
@@ -284,7 +286,8 @@ def train_review_classifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _materialize(metrics, run, "metrics")
 
 
-def _cluster(rows: DataFrame, run_dir: str):
+def cluster_rows(rows: DataFrame, run_dir: str):
+    """Fit and save the clustering; return held-out rows with their cluster, and the silhouette."""
     train, test = _split(rows, CLUSTER_SPLIT_SEED, "features")
     model = clustering.fit_kmeans(train)
     model.save(os.path.join(run_dir, "kmeans"))
@@ -299,9 +302,9 @@ def _cluster(rows: DataFrame, run_dir: str):
 def cluster_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five k-means clusters of the sampled feature vectors; held-out rows assigned."""
     run = new_run_dir(spark, "clusters")
-    rows, featurizer = _sampled_rows(spark, tables_dir)
+    rows, featurizer = sampled_rows(spark, tables_dir)
     featurizer.save(os.path.join(run, "feature_model"))
-    assigned, score = _cluster(rows, run)
+    assigned, score = cluster_rows(rows, run)
     write_table(run_records(spark, "kmeans", clustering.KMEANS_PARAMS, {"silhouette": score}),
                 os.path.join(run, "runs"))
     log.info("held-out silhouette %.4f", score)
@@ -333,10 +336,10 @@ def compare_model_runs(spark: SparkSession, clean: DataFrame, run: str,
     rows, featurizer = classifier_rows(clean, featurizer, identity)
     featurizer.save(os.path.join(run, "feature_model"))
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    _, classifier_records = _classifier_runs(spark, rows, run)
+    _, classifier_records = classifier_runs(spark, rows, run)
     records += classifier_records
     if classifier_records:
-        _, score = _cluster(rows, run)
+        _, score = cluster_rows(rows, run)
         records.append(run_records(spark, "kmeans", clustering.KMEANS_PARAMS,
                                    {"silhouette": score}))
     rows.unpersist()

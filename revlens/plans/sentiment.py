@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from revlens.functions.labels import star_number
 from revlens.functions.lexicon import NEGATION_CUES, NEGATIVE_WORDS, POSITIVE_WORDS
 from revlens.operators import sampling, sentiment
+from revlens.plans.features import sampled_reviews
 from revlens.plans.inputs import clean_rows, raw_reviews, table
 from revlens.plans.sql import over_clean
-from revlens.sources.tables import drop_row_identity
 
 SAMPLE_SIZE = 1000
 
@@ -71,8 +71,8 @@ def sample_sentiment_report(spark: SparkSession, tables_dir: str, n: int = SAMPL
     """Sentiment counts by star over a fixed-size seeded sample of clean reviews."""
     if not 500 <= n <= 5000:
         raise ValueError("n must lie in 500..5000")
-    drawn = sampling.sample_rows(clean_rows(spark, tables_dir, row_identity=True), n, seed)
-    scored = sentiment.score_sentiment(drop_row_identity(drawn).select("rating", "text"))
+    drawn = sampled_reviews(spark, tables_dir, lambda keys: sampling.sample_rows(keys, n, seed))
+    scored = sentiment.score_sentiment(drawn.select("rating", "text"))
     return (scored.groupBy(star_number(F.col("rating")).alias("star"), "sentiment")
             .agg(F.count(F.lit(1)).alias("reviews")))
 

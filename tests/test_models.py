@@ -13,7 +13,7 @@ from revlens.plans.inputs import clean_rows, raw_reviews
 
 @pytest.fixture(scope="module")
 def fitted(spark, sf_dir):
-    setup = jobs._rating_setup(spark, sf_dir)
+    setup = jobs.rating_setup(spark, sf_dir)
     return setup, setup.fit()
 
 
