@@ -114,7 +114,7 @@ def test_saved_models_predict_the_same(spark, sf_dir, fitted):
 
 @pytest.fixture(scope="module")
 def classifier_split(spark, sf_dir):
-    rows, _ = jobs._sampled_rows(spark, sf_dir)
+    rows, _ = jobs.sampled_rows(spark, sf_dir)
     return jobs._split(rows, jobs.CLASSIFIER_SPLIT_SEED, "tfidf_features")
 
 
@@ -160,7 +160,7 @@ def test_metrics_equal_mllib_evaluators(spark, classifier_split):
 
 
 def test_clusters_are_nearest_centres(spark, sf_dir):
-    rows, _ = jobs._sampled_rows(spark, sf_dir)
+    rows, _ = jobs.sampled_rows(spark, sf_dir)
     train, test = jobs._split(rows, jobs.CLUSTER_SPLIT_SEED, "features")
     from revlens.operators import clustering
 
