@@ -33,6 +33,7 @@ def frequent_units(docs: DataFrame, text_col: str = "text", k: int = FREQUENT_UN
         return []
     merged = (short.groupBy((F.spark_partition_id() % _GROUPS).alias("part"))
               .agg(F.expr(f"approx_top_k_accumulate(unit, {_SKETCH_UNITS})").alias("sketch"))
+              .repartition(1)  # combining fails on partitions without a sketch
               .agg(F.expr(f"approx_top_k_combine(sketch, {_SKETCH_UNITS})").alias("sketch")))
     top = merged.select(F.expr(f"approx_top_k_estimate(sketch, {k})").alias("top")).first()["top"]
     return [hit["item"] for hit in top]

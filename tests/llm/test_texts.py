@@ -94,6 +94,18 @@ def test_token_counts_and_word_codes(docs):
         assert coded[i]["decoded"] == words.decode(ids, skip_special_tokens=False)
 
 
+def test_frequent_units_are_found_with_more_partitions_than_sketches(spark, docs):
+    width = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 60)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = token_counts.frequent_units(batches.texts_of(docs, "doc_id", "text"), k=3)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", width)
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert found[0] == "long" and len(found) == 3
+
+
 def test_close_fingerprints_match_all_pairs():
     rng = np.random.default_rng(3)
     seeds = rng.integers(0, 1 << 63, 40, dtype=np.uint64)
