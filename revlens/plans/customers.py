@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.operators import customers
+from revlens.operators import accounts, customers
 from revlens.plans.inputs import clean_rows, raw_reviews, table
 from revlens.plans.sql import over_clean
 from revlens.session import new_run_dir, stored
@@ -123,6 +123,11 @@ def reviewer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customers.reviewer_retention(raw_reviews(spark, tables_dir).select("user_id", "ts_epoch"))
 
 
+def linked_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of accounts that reviewed the same products on the same days, a sign of bought reviews."""
+    return accounts.linked_accounts(raw_reviews(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 # Outer white space as Spark's Unicode-aware \s sees it.
@@ -198,3 +203,18 @@ SELECT first_year::INTEGER AS first_year, year::INTEGER AS year, count(*) AS use
 FROM active JOIN firsts USING (user_id) JOIN cohorts USING (first_year)
 WHERE year >= 2005 GROUP BY first_year, year
 """
+
+ACCOUNT_GROUPS_SQL = """
+WITH RECURSIVE timed AS (
+  SELECT user_id, parent_asin, make_timestamp(ts_epoch * CASE WHEN top > 1000000000000 THEN 1000 ELSE 1000000 END) AS t
+  FROM reviews, (SELECT max(ts_epoch) AS top FROM reviews)),
+visits AS (
+  SELECT DISTINCT user_id, parent_asin, t::DATE AS day FROM timed
+  WHERE parent_asin IS NOT NULL AND user_id <> '' AND t >= TIMESTAMP '2005-01-01'),
+links AS (
+  SELECT x.user_id AS a, y.user_id AS b
+  FROM visits x JOIN visits y ON x.parent_asin = y.parent_asin AND x.day = y.day AND x.user_id <> y.user_id
+  GROUP BY ALL HAVING count(DISTINCT x.parent_asin) > 1),
+reached AS (SELECT a, b FROM links UNION SELECT r.a, l.b FROM reached r JOIN links l ON l.a = r.b)
+SELECT a AS user_id, min(b) AS group_id, count(*) AS accounts FROM reached GROUP BY a
+"""
