@@ -86,7 +86,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = STRING_BYTES, id_col: s
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, text_col):
             rows = [_cut(text or "", spans) for text, spans in zip(
-                batch.column(text_col).to_pylist(), batch.column("repeated_spans").to_pylist(),
+                batch.column(text_col).to_pylist(), batch.columns[-1].to_pylist(),
                 strict=True)]
             sizes, removed, runs, kept = zip(*rows, strict=True)
             yield pa.RecordBatch.from_arrays(
@@ -123,7 +123,7 @@ def drop_repeated_bytes(docs: DataFrame, length: int = STRING_BYTES, id_col: str
         for batch in pieces(batches, text_col):
             texts = [text if not spans else _cut(text, spans)[3].decode(errors="ignore")
                      for text, spans in zip(batch.column(text_col).to_pylist(),
-                                            batch.column("repeated_spans").to_pylist(), strict=True)]
+                                            batch.columns[-1].to_pylist(), strict=True)]
             columns = batch.columns[:-1]
             columns[at] = pa.array(texts, pa.string())
             yield pa.RecordBatch.from_arrays(columns, names)

@@ -23,7 +23,7 @@ MASKS = ((0, 1, 2, 4, 5), (0, 1, 2, 3, 4))
 # Shorter items need these too; they hit more often by chance.
 SHORT_MASKS = ((0, 1, 3, 4), (0, 1, 2, 3))
 SHORT_WORDS = 12
-MIN_WORDS = 6
+MIN_WORDS = 6  # shorter items are found by all their words at once
 MIN_OVERLAP = 0.8
 STRETCH_WORDS = 15  # an excerpt this long is a leak, however long its item is
 MAX_SHIFT = 2  # words that may be inserted or missing before a word that still counts
@@ -77,23 +77,36 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_overlap: float = MIN_O
     ``min_overlap`` at least.  A word up to two places off is in place, so an
     inserted or missing word doesn't part what surrounds it.  Of several places
     the one with the largest overlap, then with most words, then the earliest
-    counts.  Null texts hold nothing.  Items of fewer than six words
-    are too short to tell a leak from chance and are not searched.
+    counts.  Null texts hold nothing, and items without words are nowhere.  An
+    item of fewer than six words must stand there whole; of several places the
+    first one counts.  Rows with the same id are searched as one document each
+    and reported together; rows without an id are not reported.
     """
     documents = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     items = benchmark.select(F.col(item_col).alias("item_id"), F.col(item_text_col).alias("text"))
     n_words = F.size(words(F.col("text")))
-    items = items.filter(n_words >= MIN_WORDS)
-    short = items.filter(n_words <= SHORT_WORDS)
-    masks = MASKS if short.isEmpty() else MASKS + SHORT_MASKS
-    wanted = _seed_rows(items, "item_id", MASKS)
-    if masks != MASKS:
+    lengths = [row["n"] for row in items.select(n_words.alias("n")).filter(F.col("n").between(1, SHORT_WORDS))
+               .distinct().orderBy("n").collect()]
+    whole = {n: (tuple(range(n)),) for n in lengths if n < MIN_WORDS}
+    masks = MASKS
+    wanted = _seed_rows(items.filter(n_words >= MIN_WORDS), "item_id", MASKS)
+    if len(lengths) > len(whole):
+        masks += SHORT_MASKS
+        short = items.filter(n_words.between(MIN_WORDS, SHORT_WORDS))
         wanted = wanted.union(_seed_rows(short, "item_id", SHORT_MASKS))
+    wanted = wanted.withColumn("whole", F.lit(False))
+    for n, mask in whole.items():
+        masks += tuple(m for m in mask if m not in masks)
+        wanted = wanted.union(_seed_rows(items.filter(n_words == n), "item_id", mask)
+                              .withColumn("whole", F.lit(True)))
     wanted = wanted.withColumnRenamed("at", "item_at")
     if wanted.count() <= MAX_BROADCAST_SEEDS:
         wanted = F.broadcast(wanted)
     hits = (_seed_rows(documents, "doc_id", masks).join(wanted, "seed")
-            .select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("at")).distinct())
+            .select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("at"), "whole")
+            # A short item can stand in many places, all alike: one is enough.
+            .groupBy("doc_id", "item_id", F.when(~F.col("whole"), F.col("at")).alias("place"))
+            .agg(F.min("at").alias("at")).drop("place"))
     item_words = items.select("item_id", words(F.col("text")).alias("item_words"))
     placed = hits.join(item_words, "item_id").join(
         documents.select("doc_id", words(F.col("text")).alias("doc_words")), "doc_id")
@@ -123,8 +136,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_overlap: float = MIN_O
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
-               text_col: str = "text") -> DataFrame:
-    """``docs`` without the documents that hold a benchmark passage."""
+               text_col: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
+    """``docs`` without the documents that hold a benchmark passage.
+
+    Items of fewer than ``min_words`` words drop nothing: phrases that short also stand
+    in texts that never saw the benchmark.  ``find_leaks`` reports them.  Rows that
+    repeat an id go together; rows without an id stay.
+    """
     leaks = find_leaks(docs, benchmark, id_col=id_col, text_col=text_col)
-    found = leaks.select(F.col("doc_id").alias(id_col)).distinct()
+    found = leaks.filter(F.col("n_words") >= min_words).select(F.col("doc_id").alias(id_col)).distinct()
     return docs.join(found, id_col, "left_anti")

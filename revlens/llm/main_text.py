@@ -229,9 +229,11 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", html_col: str =
                       carry: list[str] | None = None) -> DataFrame:
     """(page_id, the ``carry`` columns, text, n_chars) of every page.
 
-    Null, empty or text-free html gives an empty text.
+    Null, empty or text-free html gives an empty text.  A carried column with the
+    name of a result column is called ``source_`` and that name.
     """
-    kept = carry or []
+    kept = [F.col(name).alias(f"source_{name}" if name in ("page_id", "text", "n_chars") else name)
+            for name in carry or []]
     source = pages.select(F.col(id_col).alias("page_id"), *kept,
                           F.coalesce(F.col(html_col), F.lit("")).alias("page_source"))
     schema = source.drop("page_source").schema.add("text", "string").add("n_chars", "long")

@@ -75,7 +75,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, id_col
         for batch in pieces(batches, text_col):
             sizes, removed, kept = [], [], []
             for text, spans in zip(batch.column(text_col).to_pylist(),
-                                   batch.column("repeated_spans").to_pylist(), strict=True):
+                                   batch.columns[-1].to_pylist(), strict=True):
                 words = _WORDS.findall(text or "")
                 if spans:
                     gone = covered_places(len(words), spans)

@@ -71,7 +71,12 @@ def count_ngrams(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id",
 
 
 def log_ratios(corpus: np.ndarray, trusted: np.ndarray) -> np.ndarray:
-    """log(trusted share / corpus share) per bucket; zeros if nothing is trusted."""
+    """log(trusted share / corpus share) per bucket; zeros if nothing is trusted.
+
+    One is added to every count.  That weighs little once the trusted texts have more
+    n-grams than there are buckets, from some hundred documents on; with fewer, ratios
+    lean towards the plain quotient of counts and good texts can fail.
+    """
     if not trusted.any():
         return np.zeros(len(corpus))
     return (np.log((trusted + 1) / (trusted.sum() + len(trusted)))

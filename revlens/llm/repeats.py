@@ -277,11 +277,12 @@ def repeated_spans(docs: DataFrame, symbols: Callable[[str], np.ndarray],
 
 
 def with_spans(docs: DataFrame, spans: DataFrame, id_col: str) -> DataFrame:
-    """``docs`` with the column ``repeated_spans``: its (start, end) pairs, or null."""
-    by_text = spans.groupBy("doc_id").agg(
-        F.collect_set(F.struct("start", "end")).alias("repeated_spans"))
-    return docs.join(by_text.withColumnRenamed("doc_id", id_col), id_col, "left").select(
-        *docs.columns, "repeated_spans")
+    """``docs`` with one more column, the last: its (start, end) pairs, or null."""
+    name = "repeated_spans"
+    while name in map(str.lower, docs.columns):
+        name += "_"
+    by_text = spans.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias(name))
+    return docs.join(by_text.withColumnRenamed("doc_id", id_col), id_col, "left").select(*docs.columns, name)
 
 
 def covered_places(n: int, spans: list[dict] | None) -> np.ndarray:

@@ -214,6 +214,28 @@ def test_benchmark_excerpts_and_inserted_words(spark):
     assert (found[0]["at"], found[0]["overlap"], found[1]["n_words"]) == (-7, 1.0, 50)
 
 
+def test_benchmark_items_of_few_words_must_stand_whole(spark):
+    items = ["never", "blue moon", "one two three", "a b c d e", "six short words make an item", None, "?!"]
+    texts = ["It was never, never a Blue Moon.", "moon blue one two and three", "so one two three " * 500,
+             "a b c d x e", "then a b c d e", "here six short words make an item", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = decontamination.find_leaks(docs, benchmark).collect()
+    assert sorted((r["doc_id"], r["item_id"], r["at"], r["overlap"]) for r in found) == [
+        (0, 0, 2, 1.0), (0, 1, 5, 1.0), (2, 2, 1, 1.0), (4, 3, 1, 1.0), (5, 4, 1, 1.0)]
+    assert {r["doc_id"] for r in decontamination.drop_leaks(docs, benchmark).collect()} == {0, 1, 2, 3, 4, 6}
+
+
+def test_columns_named_like_inner_ones_stay(spark):
+    docs = spark.createDataFrame([(1, SHARED, "x"), (2, "new " + SHARED, "y")],
+                                 "doc_id long, text string, repeated_spans string")
+    kept = by_id(byte_dedup.drop_repeated_bytes(docs))
+    assert kept[1]["text"] == SHARED and kept[2]["text"] == "new " and kept[2]["repeated_spans"] == "y"
+    pages = spark.createDataFrame([(1, "<p>Words</p>", "old")], "page_id long, html string, text string")
+    page = main_text.extract_main_text(pages, carry=["text"]).first()
+    assert (page["source_text"], page["text"]) == ("old", "Words")
+
+
 @pytest.mark.parametrize("n_words", [6, 7, 10, 12, 13, 15])
 def test_benchmark_items_with_any_words_replaced(spark, n_words):
     item = [f"term{i}" for i in range(n_words)]
