@@ -2,6 +2,10 @@
 
 Each stage takes what the one before it kept.  All but the last return the
 columns of ``documents``; the last one returns token ids.
+
+A document is known by its ``doc_id``.  Rows that repeat an id are kept or
+dropped together.  Rows without an id pass the quality rules and are encoded like any
+other, but can't be named as copies or leaks, so these stages keep them as they are.
 """
 
 from __future__ import annotations
