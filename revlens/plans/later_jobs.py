@@ -86,13 +86,17 @@ def label_reviews(lines: DataFrame, run: str) -> DataFrame:
         "tfidf_features", "features", "user_id_index", "product_id_index")
 
 
+def delivered_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the models need of every newly delivered review, parsed once and stored."""
+    lines = feed.read_review_json(table(spark, tables_dir, "review_feed"))
+    return stored(lines.select("line_id", "user_id", "parent_asin", "rating", "text"), "delivered-lines")
+
+
 def classify_new_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labels of the three saved classifiers and the saved cluster of every newly delivered review."""
     run = new_run_dir(spark, "text-models")
     save_text_models(spark, tables_dir, run)
-    later = spark.newSession()
-    lines = feed.read_review_json(table(later, tables_dir, "review_feed"))
-    return label_reviews(lines, run).select(
+    return label_reviews(delivered_lines(spark.newSession(), tables_dir), run).select(
         "line_id", "rating", F.col("logistic_regression").alias("logistic"),
         F.col("random_forest").alias("forest"), F.col("naive_bayes").alias("bayes"), "cluster")
 

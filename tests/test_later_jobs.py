@@ -46,6 +46,13 @@ def test_equal_texts_get_equal_labels_and_strangers_no_cluster(spark, sf_dir, sa
     assert [found[i]["cluster"] is None for i in range(1, 6)] == [False, True, True, True, False]
 
 
+def test_new_texts_are_not_broadcast(spark, saved):
+    # Made-up deliveries.  Spark estimates so few rows to be small enough for any broadcast.
+    lines = spark.createDataFrame([(1, "u", "p", "good")], "line_id long, user_id string, parent_asin string, text string")
+    plan = later_jobs.label_reviews(lines, saved)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [line_id" in plan
+
+
 def test_weekly_accuracy_counts_lines(spark):
     # Made-up labels: Monday 2 October to Monday 9 October 2023.
     rows = [("2023-10-02 00:00:00", 5.0, True, True, False, True), ("2023-10-08 23:59:59", 2.0, True, False, False, True),
