@@ -106,13 +106,21 @@ def monitor_text_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "text-models")
     save_text_models(spark, tables_dir, run)
     later = spark.newSession()
-    delivered = table(later, tables_dir, "review_feed")
-    lines = feed.read_review_json(delivered).filter(F.col("rating").isNotNull())
-    labelled = keyword_labels(label_reviews(lines, run)).withColumn(KEYWORD_RULE, F.col(KEYWORD_RULE) == 1.0)
-    return weekly_accuracy(labelled.join(delivered.select("line_id", "received_at"), "line_id"),
+    lines = delivered_lines(later, tables_dir).filter(F.col("rating").isNotNull())
+    arrivals = table(later, tables_dir, "review_feed").select("line_id", "received_at")
+    return weekly_accuracy(with_arrival(keyword_labels(label_reviews(lines, run)), arrivals),
                            later.read.parquet(os.path.join(run, "heldout")))
 
 
+def with_arrival(labelled: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Labelled lines with their ``received_at``, the keyword rule's label as true or false.
+
+    Both sides are as long as the feed, so neither is broadcast.
+    """
+    return (labelled.withColumn(KEYWORD_RULE, F.col(KEYWORD_RULE) == 1.0)
+            .join(arrivals.hint("merge"), "line_id"))
+
+
 def weekly_accuracy(labelled: DataFrame, heldout: DataFrame) -> DataFrame:
     """(week, model, reviews, positive_share, accuracy, heldout_accuracy) per Monday and model."""
     truth = F.col("rating") >= features.POSITIVE_FROM

@@ -53,6 +53,15 @@ def test_new_texts_are_not_broadcast(spark, saved):
     assert "SortMergeJoin [line_id" in plan
 
 
+def test_labels_meet_arrival_times_without_a_broadcast(spark):
+    # Made-up labels.
+    labelled = spark.createDataFrame([(1, 1.0), (2, 0.0)], ["line_id", later_jobs.KEYWORD_RULE])
+    arrivals = spark.createDataFrame([(1, "monday"), (2, "tuesday")], ["line_id", "received_at"])
+    joined = later_jobs.with_arrival(labelled, arrivals)
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert sorted(tuple(row) for row in joined.collect()) == [(1, True, "monday"), (2, False, "tuesday")]
+
+
 def test_weekly_accuracy_counts_lines(spark):
     # Made-up labels: Monday 2 October to Monday 9 October 2023.
     rows = [("2023-10-02 00:00:00", 5.0, True, True, False, True), ("2023-10-08 23:59:59", 2.0, True, False, False, True),
