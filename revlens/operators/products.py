@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from revlens.operators.ordering import number_within
 from revlens.session import stored
 
 TOP_RELATED = 10
@@ -36,39 +37,49 @@ def also_reviewed(clean: DataFrame, k: int = TOP_RELATED) -> DataFrame:
             .select("user_id", (F.row_number().over(Window.orderBy("user_id")) - 1).alias("bit")))
     marked = seen.join(F.broadcast(wide), "user_id", "left")
     bit = F.coalesce(F.expr("shiftleft(1, bit)"), F.lit(0))
-    products = stored(marked.groupBy("parent_asin").agg(
-        F.count(F.lit(1)).alias("users"), F.bit_or(bit).alias("bits")), "product-sizes")
-
-    others = marked.filter("bit IS NULL").select("user_id", "parent_asin")
-    paired = (others.join(others.withColumnRenamed("parent_asin", "other_asin"), "user_id")
-              .filter("parent_asin < other_asin").groupBy("parent_asin", "other_asin")
+    sizes = marked.groupBy("parent_asin").agg(F.count(F.lit(1)).alias("users"), F.bit_or(bit).alias("bits"))
+    # Numbers in the order of the codes stand for the products until the best are found.
+    products = stored(number_within(sizes, [], [F.col("parent_asin")], "product"), "product-sizes")
+
+    # Pairs are by far the most rows, so each product brings along what its overlap depends on
+    # and no pair is joined again.
+    others = marked.filter("bit IS NULL").select("user_id", "parent_asin").join(products, "parent_asin")
+    one, other = (others.select("user_id", *[F.col(c).alias(c + side) for c in ("product", "users", "bits")])
+                  for side in ("", "_2"))
+    sides = [*one.columns[1:], *other.columns[1:]]
+    paired = (one.join(other, "user_id").filter("product < product_2").groupBy(*sides)
               .agg(F.count(F.lit(1)).alias("paired")))
-    both_ways = F.inline(F.array(F.struct("parent_asin", "other_asin", "paired"), F.struct(
-        F.col("other_asin").alias("parent_asin"), F.col("parent_asin").alias("other_asin"), "paired")))
+    swapped = [F.col(a).alias(b) for a, b in zip(sides[3:] + sides[:3], sides)]
+    both_ways = paired.select(F.inline(F.array(F.struct(*sides, "paired"), F.struct(*swapped, "paired"))))
 
     # There are at most 255 sets of bits, so what is found per pair of sets is small whatever
     # the number of products.  One more than k each, since a product may be in its own list.
-    wide_products = products.filter("bits > 0")
-    smallest = _top(wide_products, ["bits"], [F.col("users"), F.col("parent_asin")], k + 1).select(
-        F.col("parent_asin").alias("other_asin"), "users", F.col("bits").alias("other_bits"))
-    offers = (wide_products.select("bits").distinct().join(F.broadcast(smallest), F.expr("bits & other_bits > 0"))
-              .withColumn("shared", F.expr("bit_count(bits & other_bits)")))
-    offers = _top(offers, ["bits", "shared"], [F.col("users"), F.col("other_asin")], k + 1)
-    by_bits = (wide_products.select("parent_asin", "bits").join(F.broadcast(offers.select("bits", "other_asin")), "bits")
-               .filter("parent_asin <> other_asin"))
-    candidates = (paired.select(both_ways)
-                  .unionByName(by_bits.select("parent_asin", "other_asin", F.lit(0).cast("long").alias("paired")))
-                  .groupBy("parent_asin", "other_asin").agg(F.sum("paired").alias("paired")))
-
-    other = products.select(F.col("parent_asin").alias("other_asin"), F.col("users").alias("other_users"),
-                            F.col("bits").alias("other_bits"))
-    common = F.col("paired") + F.bit_count(F.col("bits").bitwiseAND(F.col("other_bits")))
-    sized = (candidates.join(products, "parent_asin").join(other, "other_asin")
-             .withColumn("common_users", common)
-             .withColumn("overlap", F.col("common_users")
-                         / (F.col("users") + F.col("other_users") - F.col("common_users"))))
-    return _top(sized, ["parent_asin"], [F.desc("overlap"), F.desc("common_users"), F.col("other_asin")],
-                k).select("parent_asin", "rank", "other_asin", "common_users", "overlap")
+    wide_products = products.filter("bits > 0").select("product", "users", "bits")
+    smallest = _top(wide_products, ["bits"], [F.col("users"), F.col("product")], k + 1).select(
+        F.col("product").alias("product_2"), F.col("users").alias("users_2"), F.col("bits").alias("bits_2"))
+    offers = (wide_products.select("bits").distinct().join(F.broadcast(smallest), F.expr("bits & bits_2 > 0"))
+              .withColumn("shared", F.expr("bit_count(bits & bits_2)")))
+    offers = _top(offers, ["bits", "shared"], [F.col("users_2"), F.col("product_2")], k + 1).drop("shared", "rank")
+    by_bits = (wide_products.join(F.broadcast(offers), "bits").filter("product <> product_2")
+               .select(*sides, F.lit(0).cast("long").alias("paired")))
+
+    # A pair found both ways has too low a count in the second.  If it is not among the best of
+    # the first, k others are better, so the best of each hold the best of all.
+    order = [F.desc("overlap"), F.desc("common_users"), F.col("product_2")]
+    best = [_top(_with_overlap(pairs), ["product"], order, k) for pairs in (both_ways, by_bits)]
+    found = best[0].unionByName(best[1]).groupBy("product", "product_2").agg(
+        F.max("common_users").alias("common_users"), F.max("overlap").alias("overlap"))
+    codes = products.select("product", "parent_asin")
+    return (_top(found, ["product"], order, k).join(codes, "product")
+            .join(codes.select(F.col("product").alias("product_2"), F.col("parent_asin").alias("other_asin")), "product_2")
+            .select("parent_asin", "rank", "other_asin", "common_users", "overlap"))
+
+
+def _with_overlap(pairs: DataFrame) -> DataFrame:
+    """``common_users`` and ``overlap`` of pairs that carry the sizes and bits of both products."""
+    common = F.col("paired") + F.bit_count(F.col("bits").bitwiseAND(F.col("bits_2")))
+    return pairs.select("product", "product_2", common.alias("common_users"),
+                        (common / (F.col("users") + F.col("users_2") - common)).alias("overlap"))
 
 
 def best_rated(clean: DataFrame, k: int = 10, z: float = Z_95) -> DataFrame:
