@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import logging
 import os
+from itertools import product
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.operators import evaluation, features, sampling
-from revlens.operators.recommender import MAX_ITER, TOP_K, RatingModel, fit_als
+from revlens.operators.recommender import MAX_ITER, TOP_K, RatingModel, fewest_blocks, fit_als
 from revlens.operators.reports import top_products, with_review_time
 from revlens.plans.inputs import clean_rows
 from revlens.plans.models import RatingSetup, rating_setup, run_records
@@ -21,6 +24,7 @@ log = logging.getLogger(__name__)
 RANKS = (10, 20)
 REGULARISATIONS = (0.1, 0.2, 0.4, 0.8)
 VALIDATION_SEED = 45
+FITS_AT_ONCE = 4
 _TRIPLE = ["user_idx", "product_idx", "rating"]
 
 
@@ -39,20 +43,31 @@ def choose_setting(setup: RatingSetup, run: str, ranks=RANKS, regularisations=RE
     The model is saved under ``run`` with its index tables, and every setting is
     recorded there as a run.  Without validation rows that can be scored, errors
     are null and the first setting by rank and falling regularisation is chosen.
+
+    Each fit uses few blocks, which shuffles least; several settings are fitted side
+    by side instead, so that the cluster is busy all the same.
     """
     spark = setup.train.sparkSession
-    parts = stored(sampling.with_split(setup.train, (0.8, 0.2), VALIDATION_SEED, ("fit", "validate"),
-                                       column="part"), "settings")
-    fit, validate = (parts.filter(F.col("part") == part).select(*_TRIPLE) for part in ("fit", "validate"))
+    labelled = sampling.with_split(setup.train, (0.8, 0.2), VALIDATION_SEED, ("fit", "validate"), column="part")
+    # Stored together, so that the joins below both are computed once; in order of users, ratings compress well.
+    tested = setup.test.select(*_TRIPLE, F.lit("test").alias("part"))
+    parts = stored(labelled.select(*_TRIPLE, "part").unionByName(tested).sortWithinPartitions("user_idx"), "settings")
+    fit, validate, test = (parts.filter(F.col("part") == part).select(*_TRIPLE) for part in ("fit", "validate", "test"))
+    train = parts.filter("part <> 'test'").select(*_TRIPLE)
+    blocks = fewest_blocks(train.count())
 
     def error(model, rows: DataFrame) -> float | None:
         return evaluation.rmse(model.transform(rows)).first()["rmse"]
 
-    tried = [(rank, reg, error(fit_als(fit, rank, reg), validate)) for rank in ranks for reg in regularisations]
+    def tried_setting(setting: tuple[int, float]) -> tuple[int, float, float | None]:
+        return *setting, error(fit_als(fit, *setting, blocks=blocks), validate)
+
+    with ThreadPool(FITS_AT_ONCE) as pool:
+        tried = pool.map(inheritable_thread_target(spark)(tried_setting), list(product(ranks, regularisations)))
     best = min(tried, key=lambda t: (t[2] is None, t[2] or 0.0, t[0], -t[1]))
-    model = fit_als(setup.train.select(*_TRIPLE), best[0], best[1])
+    model = fit_als(train, best[0], best[1], blocks=blocks)
     RatingModel(model, setup.user_index, setup.product_index).save(os.path.join(run, "rating_model"))
-    rows = [(*setting, setting == best, error(model, setup.test) if setting == best else None)
+    rows = [(*setting, setting == best, error(model, test) if setting == best else None)
             for setting in tried]
     records = None
     for rank, reg, found, _, tested in rows:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import functions as F
 
-from revlens.operators import features
+from revlens.operators import features, recommender
 from revlens.plans import later_jobs, rating_studies
 from revlens.plans.models import RatingSetup
 from revlens.session import new_run_dir
@@ -99,6 +99,20 @@ def test_setting_is_chosen_by_validation_error_alone(spark):
     assert os.path.isdir(f"{run}/rating_model/user_index")
 
 
+def test_settings_are_fitted_in_few_blocks(spark, monkeypatch):
+    models = []
+
+    def fit(*args, **kwargs):
+        models.append(recommender.fit_als(*args, **kwargs))
+        return models[-1]
+
+    monkeypatch.setattr(rating_studies, "fit_als", fit)
+    rating_studies.choose_setting(RatingSetup(planted(spark)), new_run_dir(spark, "test-blocks"), (2,), (0.1, 5.0))
+    assert [model.userFactors.rdd.getNumPartitions() for model in models] == [2, 2, 2]
+    size = recommender.RATINGS_PER_BLOCK
+    assert [recommender.fewest_blocks(n) for n in (0, 2 * size, 2 * size + 1, 9 * size)] == [2, 2, 3, 9]
+
+
 def test_hit_rate_holds_out_the_last_product(spark):
     rows = planted(spark)
     extra = [("single", "p01", 5.0, 1, 5), ("single", "p01", 4.0, 2, 9), ("untimed", "p01", 5.0, 3, None),
