@@ -6,9 +6,10 @@ import pytest
 from pyspark.ml.feature import IDF, HashingTF
 from pyspark.sql import functions as F
 
-from revlens.operators import features, sampling
+from revlens.operators import cleaning, features, sampling
 from revlens.plans import features as jobs
 from revlens.plans.inputs import clean_rows
+from revlens.sources.tables import read_reviews
 
 
 @pytest.fixture(scope="module")
@@ -117,3 +118,32 @@ def test_feature_table_is_ten_thousand_and_two_wide(spark, sf_dir):
     assert row["features"].size == 10002 and row["tfidf_features"].size == 10000
     assert row["features"][10000] == row["user_id_index"]
     assert row["features"][10001] == row["product_id_index"]
+
+
+def test_sample_of_numbered_rows_moves_no_text(spark, tmp_path):
+    # Made-up reviews; every third one was delivered three times.
+    rows = [(i, f"u{i % 7}", f"p{i % 5}", 5.0, f"words {i}") for i in range(300) for _ in range(1 + 2 * (i % 3 == 0))]
+    spark.createDataFrame(rows, "review_id long, user_id string, parent_asin string, rating double, text string") \
+        .repartition(3).write.parquet(str(tmp_path / "reviews"))
+    raw = read_reviews(spark, str(tmp_path / "reviews"), row_identity=True)
+    plain, numbered = cleaning.clean_reviews(raw), cleaning.clean_reviews(raw, number_copies=True)
+    numbered.write.parquet(str(tmp_path / "numbered"))
+    numbered = spark.read.parquet(str(tmp_path / "numbered"))
+    wanted = sampling.sample_fraction(plain, 0.3, 42)
+    found = sampling.sample_fraction(numbered, 0.3, 42)
+    place = ["review_id", "row_file", "row_index"]
+    assert sorted(found.select(place).collect()) == sorted(wanted.select(place).collect())
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_text_features_are_fitted_without_joining_texts(spark, monkeypatch):
+    rows = [(i, f"u{i % 3}", f"p{i % 2}", 5.0, f"good word{i % 4}") for i in range(40)]
+    rows += [(90, None, "p1", 5.0, "unknown writer"), (91, "u1", None, 5.0, "unknown product")]
+    df = spark.createDataFrame(rows, "review_id long, user_id string, parent_asin string, rating double, text string")
+
+    def joined(*args, **kwargs):
+        raise AssertionError("the texts were joined with the index tables")
+
+    monkeypatch.setattr(features, "attach_indices", joined)
+    idf = features.ReviewFeaturizer.fit(df, num_features=64).text_model.stages[3]
+    assert idf.numDocs == 40
